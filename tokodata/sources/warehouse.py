@@ -68,8 +68,8 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[_typed(c, stored[c], t, spec.name) for c, t in spec.columns])
 
 
-def read_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
-    """Read one table by its name (or its legacy name) under root."""
+def read_raw(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+    """The table under root by its name (or its legacy name), with its stored types."""
     path = _table_path(root, spec.name, fmt)
     if path is None and spec.legacy_name:
         path = _table_path(root, spec.legacy_name, fmt)
@@ -77,7 +77,12 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parq
         if root.startswith("/") or root.startswith("file:"):
             raise MissingTableError(f"no table {spec.name} under {root}")
         path = f"{root.rstrip('/')}/{spec.name}.{fmt}"
-    return conform(spark.read.format(fmt).load(path), spec)
+    return spark.read.format(fmt).load(path)
+
+
+def read_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+    """Read one table under root and conform it to its spec."""
+    return conform(read_raw(spark, root, spec, fmt), spec)
 
 
 def read_change_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
