@@ -14,6 +14,7 @@ lineage: the four tables and the outcomes all reuse the one parse.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -122,6 +123,70 @@ def apply_change_log(
     return AppliedChanges(outcomes=outcomes, snapshots=snapshots)
 
 
+# ---------------------------------------------------------------- restartable application
+
+
+def _commits(spark: SparkSession, state_dir: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{state_dir}/_commits")
+    except Exception:
+        return spark.createDataFrame([], "last_seq bigint, run string, after_seq bigint")
+
+
+def last_commit(spark: SparkSession, state_dir: str):
+    """(last committed seq, run folder) of the newest commit, or (None, None)."""
+    row = _commits(spark, state_dir).orderBy(F.col("last_seq").desc()).first()
+    return (None, None) if row is None else (row["last_seq"], row["run"])
+
+
+def commit_pending(
+    spark: SparkSession, change_log: DataFrame, base_tables: dict[str, DataFrame], state_dir: str
+) -> int | None:
+    """Apply the changes beyond the last committed seq to the last committed snapshots.
+
+    The run writes its snapshots and outcomes into a fresh folder and only then
+    appends its commit row (last seq, folder), so a run stopped part-way leaves
+    no visible trace and the next run simply starts again from the last commit.
+    Returns the newly committed seq, or None when nothing was pending.
+    """
+    last_seq, run = last_commit(spark, state_dir)
+    tables = base_tables if run is None else {name: read_back(spark, f"{run}/{name}") for name in base_tables}
+    pending = change_log if last_seq is None else change_log.where(F.col("seq") > F.lit(last_seq))
+    new_last = pending.agg(F.max("seq")).first()[0]
+    if new_last is None:
+        return None
+    target = f"{state_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    apply_change_log(spark, pending, tables, target)
+    commit = spark.createDataFrame([(int(new_last), target, last_seq)], "last_seq bigint, run string, after_seq bigint")
+    commit.coalesce(1).write.mode("append").parquet(f"{state_dir}/_commits")
+    return new_last
+
+
+def resume_change_log(
+    spark: SparkSession,
+    change_log: DataFrame,
+    base_tables: dict[str, DataFrame],
+    state_dir: str,
+    after_seq: int,
+) -> DataFrame:
+    """Outcomes of every change with seq > after_seq, applying whatever is not yet committed.
+
+    Safe to rerun after a stop at any point, or twice: committed runs are never
+    redone, and the outcomes come from the committed runs.
+    """
+    commit_pending(spark, change_log, base_tables, state_dir)
+    runs = [r["run"] for r in _commits(spark, state_dir).where(F.col("last_seq") > F.lit(after_seq)).collect()]
+    if not runs:
+        return spark.createDataFrame([], "seq bigint, entity string, op string, key string, status int")
+    outcomes = spark.read.parquet(*[f"{run}/outcomes" for run in runs])
+    return outcomes.where(F.col("seq") > F.lit(after_seq)).select(*OUTCOME_COLUMNS)
+
+
+def committed_snapshot(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    _, run = last_commit(spark, state_dir)
+    return read_back(spark, f"{run}/{table}")
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
