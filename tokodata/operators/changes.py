@@ -24,6 +24,8 @@ many tasks; final values use `max_by`, which combines map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,22 +140,22 @@ def _values_ok(spec: TableSpec, fields: Column) -> Column:
 # ---------------------------------------------------------------- prefix scan
 
 
-def last_event_before(df: DataFrame, key: str, order: str, event: str, bucket: int = SEQ_BUCKET) -> DataFrame:
-    """Add `prior`: the last non-null `event` strictly before each row in `order`, per `key`.
+def last_event_before(df: DataFrame, keys: list[str], order: str, event: str, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Add `prior`: the last non-null `event` strictly before each row in `order`, per `keys`.
 
-    Level one scans within (key, order range); level two carries the last
-    event of earlier ranges forward over one summary row per (key, range).
+    Level one scans within (keys, order range); level two carries the last
+    event of earlier ranges forward over one summary row per (keys, range).
     """
     staged = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
-    within = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_prior_in", F.last(F.col(event), ignorenulls=True).over(within))
-    summary = staged.groupBy(key, "_bucket").agg(
+    summary = staged.groupBy(*keys, "_bucket").agg(
         F.max_by(F.col(event), F.when(F.col(event).isNotNull(), F.col(order))).alias("_last")
     )
-    across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
     return (
-        staged.join(carry, [key, "_bucket"], "left")
+        staged.join(carry, [*keys, "_bucket"], "left")
         .withColumn("prior", F.coalesce("_prior_in", "_carry"))
         .drop("_bucket", "_prior_in", "_carry")
     )
@@ -162,23 +164,37 @@ def last_event_before(df: DataFrame, key: str, order: str, event: str, bucket: i
 # ---------------------------------------------------------------- classification and statuses
 
 
-def classify(changes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
-    """Status of every change of one entity, applied in seq order to `table`.
+def _per_entity(specs: list[TableSpec], per_spec) -> Column:
+    expr = None
+    for spec in specs:
+        cond = F.col("entity") == F.lit(spec.entity)
+        expr = F.when(cond, per_spec(spec)) if expr is None else expr.when(cond, per_spec(spec))
+    return expr
+
+
+def classify_many(changes: DataFrame, tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
+    """Status of every change of the given entities, each applied in seq order to its table.
 
-    `changes` holds parsed changes of this entity only (any ops; an op other
-    than insert, update or delete is invalid). Adds: fields (patchable fields
-    sent), status, and the flags the new table is built from.
+    One pipeline for all entities, keyed by (entity, key). `changes` holds
+    parsed changes (any ops; an op other than insert, update or delete is
+    invalid); changes of other entities are left out. Adds: fields (patchable
+    fields sent), status, and the flags the new tables are built from.
     """
+    specs = list(specs)
     op, key = F.col("op"), F.col("key")
-    required_ok = F.size(F.array_except(F.array(*[F.lit(c) for c in spec.column_names]), F.col("present"))) == 0
-    fields = F.filter(F.col("present"), lambda c: c != F.lit(spec.key))
-    typed_ok = _values_ok(spec, F.col("present")) if spec is FACT_SALES else F.lit(True)
+    changes = changes.where(F.col("entity").isin(*[s.entity for s in specs]))
+    required_ok = _per_entity(
+        specs, lambda s: F.size(F.array_except(F.array(*[F.lit(c) for c in s.column_names]), F.col("present"))) == 0
+    )
+    fields = _per_entity(specs, lambda s: F.filter(F.col("present"), lambda c: c != F.lit(s.key)))
+    typed_ok = _per_entity(specs, lambda s: _values_ok(s, F.col("present")) if s is FACT_SALES else F.lit(True))
+    valid = F.coalesce(F.col("valid"), F.lit(False))
 
     staged = changes.select(
         "*",
         fields.alias("fields"),
-        F.when(op == "insert", F.when(~F.coalesce(F.col("valid"), F.lit(False)) | ~required_ok, F.lit(INVALID)))
-        .when(op == "update", F.when(~F.coalesce(F.col("valid"), F.lit(False)) | (F.size(fields) == 0), F.lit(INVALID)))
+        F.when(op == "insert", F.when(~valid | ~required_ok, F.lit(INVALID)))
+        .when(op == "update", F.when(~valid | (F.size(fields) == 0), F.lit(INVALID)))
         .when(~op.isin(*OPS), F.lit(INVALID))
         .alias("_fixed"),
         typed_ok.alias("_typed_ok"),
@@ -191,36 +207,53 @@ def classify(changes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame
     )
     staged = staged.withColumn("_event", event)
 
-    touched = staged.where(key.isNotNull()).select("key").distinct()
-    stored = (
-        table.select(F.col(spec.key).alias("key"))
-        .join(touched, "key", "left_semi")
-        .distinct()
-        .withColumn("_stored", F.lit(True))
+    touched = staged.where(key.isNotNull()).select("entity", "key").distinct()
+    stored_keys = reduce(
+        DataFrame.unionByName,
+        [tables[s.name].select(F.lit(s.entity).alias("entity"), F.col(s.key).alias("key")) for s in specs],
     )
-    keyed = last_event_before(staged.where(key.isNotNull()), "key", "seq", "_event")
-    keyed = keyed.join(stored, "key", "left").withColumn(
+    stored = stored_keys.join(touched, ["entity", "key"], "left_semi").distinct().withColumn("_stored", F.lit(True))
+    keyed = last_event_before(staged.where(key.isNotNull()), ["entity", "key"], "seq", "_event")
+    keyed = keyed.join(stored, ["entity", "key"], "left").withColumn(
         "_exists", F.coalesce(F.col("prior"), F.col("_stored"), F.lit(False))
     )
-    unkeyed = staged.where(key.isNull()).withColumn("prior", F.lit(None).cast("boolean")).withColumn(
-        "_stored", F.lit(None).cast("boolean")
-    ).withColumn("_exists", F.lit(False))
+    unkeyed = (
+        staged.where(key.isNull())
+        .withColumn("prior", F.lit(None).cast("boolean"))
+        .withColumn("_stored", F.lit(None).cast("boolean"))
+        .withColumn("_exists", F.lit(False))
+    )
     both = keyed.unionByName(unkeyed)
 
     exists = F.col("_exists")
     status = F.coalesce(
         F.col("_fixed"),
-        F.when(op == "insert", F.when(key.isNull() | exists, F.lit(CONFLICT)).when(~F.col("_typed_ok"), F.lit(REJECTED)).otherwise(F.lit(INSERTED)))
-        .when(op == "update", F.when(key.isNull() | ~exists, F.lit(NOT_FOUND)).when(~F.col("_typed_ok"), F.lit(REJECTED)).otherwise(F.lit(APPLIED)))
+        F.when(
+            op == "insert",
+            F.when(key.isNull() | exists, F.lit(CONFLICT))
+            .when(~F.col("_typed_ok"), F.lit(REJECTED))
+            .otherwise(F.lit(INSERTED)),
+        )
+        .when(
+            op == "update",
+            F.when(key.isNull() | ~exists, F.lit(NOT_FOUND))
+            .when(~F.col("_typed_ok"), F.lit(REJECTED))
+            .otherwise(F.lit(APPLIED)),
+        )
         .when(op == "delete", F.when(key.isNotNull() & exists, F.lit(APPLIED)).otherwise(F.lit(NOT_FOUND))),
     )
     return both.withColumn("status", status.cast("int")).drop("_fixed", "_typed_ok", "prior", "_stored", "_exists")
 
 
+def classify(changes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Status of every change of one entity, applied in seq order to `table`."""
+    return classify_many(changes, {spec.name: table}, [spec])
+
+
 def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after the accepted changes of `classified`, columns as in `spec`."""
     op, status = F.col("op"), F.col("status")
-    accepted = classified.where(status.isin(INSERTED, APPLIED))
+    accepted = classified.where(status.isin(INSERTED, APPLIED) & (F.col("entity") == F.lit(spec.entity)))
 
     per_key = accepted.groupBy("key").agg(
         F.max(F.when((op == "delete"), F.lit(True))).alias("deleted"),

@@ -8,20 +8,30 @@ order. Parquet cannot be updated in place, so each changed table is written as
 a new snapshot next to the outcomes, in a fresh folder; the snapshot being
 read is never overwritten.
 
-Parsed changes are written once per run and read back, which cuts their
-lineage: the four tables and the outcomes all reuse the one parse.
+The classified changes of all four tables are written once per run and read
+back, which cuts their lineage: the snapshots and the outcomes all reuse one
+parse and one classification, and are then written as concurrent jobs.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators.changes import INVALID, changes_for, classify, new_table, normalized_op, parse_changes
+from tokodata.operators.changes import (
+    INVALID,
+    changes_for,
+    classify,
+    classify_many,
+    new_table,
+    normalized_op,
+    parse_changes,
+)
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, ENTITY_TABLES, FACT_SALES, TableSpec
 from tokodata.sources.files import new_run_dir, read_back, write_table
 from tokodata.sources.warehouse import read_change_log, read_table
@@ -107,20 +117,35 @@ def apply_change_log(
     Each change sees every earlier change of its table (restricted to `ops`
     when given). Returns the written locations.
     """
-    parsed_path = write_table(parsed_log(change_log), f"{target}/parsed_changes")
-    parsed = read_back(spark, parsed_path)
-    snapshots, classified_parts = {}, []
-    for spec in specs:
-        classified_path = write_table(
-            classify(changes_for(parsed, spec, ops), tables[spec.name], spec), f"{target}/classified/{spec.name}"
-        )
-        classified = read_back(spark, classified_path)
-        snapshots[spec.name] = write_table(new_table(classified, tables[spec.name], spec), f"{target}/{spec.name}")
-        classified_parts.append(outcomes_of(classified))
+    parsed = parsed_log(change_log)
+    selected = parsed if ops is None else parsed.where(F.col("op").isin(*ops))
+    classified = classify_many(selected, {s.name: tables[s.name] for s in specs}, list(specs))
+    classified = read_back(spark, write_table(classified, f"{target}/classified"))
+
+    outcome_parts = [outcomes_of(classified)]
     if ops is None and len(specs) == len(ENTITY_TABLES):
-        classified_parts.append(unknown_entity_outcomes(parsed))
-    outcomes = write_table(reduce(DataFrame.unionByName, classified_parts), f"{target}/outcomes")
-    return AppliedChanges(outcomes=outcomes, snapshots=snapshots)
+        outcome_parts.append(unknown_entity_outcomes(parsed))
+    writes = {
+        spec.name: (
+            new_table(classified, tables[spec.name], spec),
+            f"{target}/{spec.name}",
+        )
+        for spec in specs
+    }
+    writes["outcomes"] = (reduce(DataFrame.unionByName, outcome_parts), f"{target}/outcomes")
+    written = write_concurrently(writes)
+    return AppliedChanges(outcomes=written.pop("outcomes"), snapshots=written)
+
+
+def write_concurrently(writes: dict[str, tuple[DataFrame, str]]) -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs; returns name -> location.
+
+    Each table is a small job at low volume, so running them side by side keeps
+    the executors busy instead of waiting on one job's last task at a time.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(write_table, df, loc) for name, (df, loc) in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ---------------------------------------------------------------- restartable application

@@ -9,7 +9,8 @@ cannot take its type. Nothing is filtered, de-duplicated or trimmed.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,27 +94,59 @@ def read_sales_feed(spark: SparkSession, root: str, fmt: str = "parquet") -> Dat
     return read_table(spark, root, SALES_FEED, fmt)
 
 
-@dataclass(frozen=True)
+def _read_jdbc(spark: SparkSession, url: str, dbtable: str, part: dict, properties: dict, spec: TableSpec) -> DataFrame:
+    """One table over JDBC, split into parallel reads by a column range or a list of predicates."""
+    if "predicates" in part:
+        df = spark.read.jdbc(url, dbtable, predicates=part["predicates"], properties=properties)
+    elif "column" in part:
+        df = spark.read.jdbc(
+            url,
+            dbtable,
+            column=part["column"],
+            lowerBound=part["lowerBound"],
+            upperBound=part["upperBound"],
+            numPartitions=part["numPartitions"],
+            properties=properties,
+        )
+    else:
+        df = spark.read.jdbc(url, dbtable, properties=properties)
+    return conform(df, spec)
+
+
 class Warehouse:
-    """The nine warehouse tables as lazily evaluated DataFrames."""
-
-    dim_category: DataFrame
-    dim_subcategory: DataFrame
-    dim_product: DataFrame
-    dim_customer: DataFrame
-    dim_employee: DataFrame
-    dim_order: DataFrame
-    fact_sales: DataFrame
-    fact_shipment: DataFrame
-    fact_rating: DataFrame
+    """The nine warehouse tables as lazily evaluated DataFrames.
+
+    A table is read (its schema checked and conformed) the first time a job
+    uses it, so a report touching two tables never lists or opens the others.
+    Attribute access by table name returns the table: `wh.fact_sales`.
+    """
+
+    TABLES = tuple(spec.name for spec in WAREHOUSE_TABLES)
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        missing = [t for t in self.TABLES if t not in loaders]
+        if missing:
+            raise MissingTableError(f"no loader for {missing}")
+        self._loaders = dict(loaders)
+        self._frames: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in Warehouse.TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> Warehouse:
-        return cls(**{spec.name: read_table(spark, root, spec, fmt) for spec in WAREHOUSE_TABLES})
+        return cls({spec.name: partial(read_table, spark, root, spec, fmt) for spec in WAREHOUSE_TABLES})
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> Warehouse:
-        return cls(**{spec.name: conform(frames[spec.name], spec) for spec in WAREHOUSE_TABLES})
+        return cls({spec.name: partial(conform, frames[spec.name], spec) for spec in WAREHOUSE_TABLES})
 
     @classmethod
     def from_jdbc(
@@ -132,41 +165,33 @@ class Warehouse:
         "numPartitions"}` for a numeric or date column, or `{"predicates":
         [...]}` with one WHERE clause per partition, so large facts are read
         by many tasks in parallel. `table_names` maps our names to the
-        database's (by default the legacy names are tried via `dbtable`).
+        database's; columns may use either our names or the legacy ones.
         """
         partitioning = partitioning or {}
         table_names = table_names or {}
-        frames = {}
-        for spec in WAREHOUSE_TABLES:
-            dbtable = table_names.get(spec.name, spec.name)
-            part = partitioning.get(spec.name, {})
-            if "predicates" in part:
-                df = spark.read.jdbc(url, dbtable, predicates=part["predicates"], properties=properties)
-            elif "column" in part:
-                df = spark.read.jdbc(
+        return cls(
+            {
+                spec.name: partial(
+                    _read_jdbc,
+                    spark,
                     url,
-                    dbtable,
-                    column=part["column"],
-                    lowerBound=part["lowerBound"],
-                    upperBound=part["upperBound"],
-                    numPartitions=part["numPartitions"],
-                    properties=properties,
+                    table_names.get(spec.name, spec.name),
+                    partitioning.get(spec.name, {}),
+                    properties,
+                    spec,
                 )
-            else:
-                df = spark.read.jdbc(url, dbtable, properties=properties)
-            frames[spec.name] = conform(df, spec)
-        return cls(**frames)
-
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+                for spec in WAREHOUSE_TABLES
+            }
+        )
 
     def replace(self, **tables: DataFrame) -> Warehouse:
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(tables)
-        return Warehouse(**current)
+        loaders = dict(self._loaders)
+        for name, df in tables.items():
+            loaders[name] = partial(lambda d: d, df)
+        return Warehouse(loaders)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in self.TABLES]
 
 
 def spec_of(name: str) -> TableSpec:
