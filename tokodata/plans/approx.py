@@ -86,6 +86,12 @@ SELECT product_id, CAST(sum(line_total) AS DOUBLE) AS revenue
 FROM fact_sales WHERE product_id IS NOT NULL AND line_total IS NOT NULL GROUP BY 1
 """
 
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+SELECT product_id, CAST(sum(line_total) AS DOUBLE) AS revenue_estimate
+FROM fact_sales WHERE product_id IS NOT NULL AND line_total IS NOT NULL
+GROUP BY 1 ORDER BY sum(line_total) DESC, product_id ASC LIMIT 10
+"""
+
 EXACT_LEAD_DAYS_SQL = """
 SELECT h.courier, CAST(h.ship_date - o.order_date AS INT) AS days
 FROM fact_shipment h JOIN dim_order o ON h.order_id = o.order_id

@@ -68,6 +68,56 @@ def export_monthly_trend(spark: SparkSession, wh: Warehouse, target: str) -> Dat
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+def _rupiah_sql(x: str) -> str:
+    whole = f"round({x}, 0)"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'N/A' ELSE "
+        f"(CASE WHEN {whole} < 0 THEN '-' ELSE '' END) || 'Rp ' || "
+        f"replace(format('{{:,}}', CAST(abs({whole}) AS HUGEINT)), ',', '.') END"
+    )
+
+
+def _grouped_int_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'N/A' ELSE replace(format('{{:,}}', {x}), ',', '.') END"
+
+
+def _one_decimal_sql(x: str) -> str:
+    return f"CAST(CAST(round({x}, 1) AS DECIMAL(38,1)) AS VARCHAR)"
+
+
+def _unknown_sql(x: str) -> str:
+    return f"coalesce(nullif({x}, ''), 'Tidak Diketahui')"
+
+
+FORMAT_KPIS_FOR_EXPORT_SQL = f"""
+SELECT {_rupiah_sql('revenue')} AS revenue_text, {_grouped_int_sql('order_count')} AS order_count_text,
+       {_rupiah_sql('avg_order_value')} AS avg_order_value_text
+FROM ({reports.SALES_KPIS_SQL})
+"""
+
+FORMAT_SALES_LISTING_SQL = f"""
+SELECT sale_id, {_grouped_int_sql('quantity')} AS quantity_text, {_rupiah_sql('unit_price')} AS unit_price_text,
+       {_rupiah_sql('line_total')} AS line_total_text,
+       coalesce(strftime(sale_date, '%Y-%m-%d'), 'N/A') AS sale_date_text,
+       {_unknown_sql('sale_status')} AS sale_status_text
+FROM fact_sales
+"""
+
+FORMAT_COURIER_LEAD_TIME_SQL = f"""
+SELECT {_unknown_sql('courier')} AS courier_label,
+       {_one_decimal_sql('coalesce(avg_days, 0)')} || ' Hari' AS avg_days_text
+FROM ({reports.COURIER_LEAD_TIME_SQL})
+"""
+
+FORMAT_RATING_DISTRIBUTION_SQL = f"""
+SELECT 'Rating ' || CAST(rating AS VARCHAR) AS label, rating_count, {_one_decimal_sql('pct')} || '%' AS pct_text
+FROM ({reports.RATING_DISTRIBUTION_SQL})
+"""
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 

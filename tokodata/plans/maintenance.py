@@ -148,6 +148,56 @@ def write_concurrently(writes: dict[str, tuple[DataFrame, str]]) -> dict[str, st
         return {name: f.result() for name, f in futures.items()}
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+def _case_entity(per_spec) -> str:
+    arms = " ".join(f"WHEN '{spec.entity}' THEN {per_spec(spec)}" for spec in ENTITY_TABLES.values())
+    return f"CASE entity {arms} END"
+
+
+def _names(cols) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+
+
+_PARSED_SQL = f"""
+WITH b AS (
+  SELECT seq, entity, lower(trim(op)) AS op, key AS key_column,
+         CASE WHEN body IS NULL THEN NULL
+              WHEN json_valid(body) THEN coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false)
+              ELSE false END AS valid,
+         body
+  FROM change_log
+)
+SELECT seq, entity, op, key_column, valid, body,
+       CASE WHEN op = 'insert' THEN
+         CASE WHEN valid THEN {_case_entity(lambda s: f"json_extract_string(body, '$.{s.key}')")} END
+       ELSE key_column END AS key,
+       coalesce(CASE WHEN valid THEN {_case_entity(
+           lambda s: f"list_filter({_names(s.column_names)}, lambda c: list_contains(json_keys(body), c))")} END,
+         CAST([] AS VARCHAR[])) AS present
+FROM b
+"""
+
+PARSE_CHANGES_SQL = f"SELECT seq, entity, op, key, valid, present FROM ({_PARSED_SQL})"
+
+CHECK_REQUIRED_FIELDS_SQL = f"""
+SELECT seq, entity, missing FROM (
+  SELECT seq, entity,
+         {_case_entity(lambda s: f"list_filter({_names(s.column_names)}, lambda c: NOT list_contains(present, c))")} AS missing
+  FROM ({_PARSED_SQL}) WHERE op = 'insert'
+) WHERE missing IS NOT NULL AND len(missing) > 0
+"""
+
+CHECK_PATCH_FIELDS_SQL = f"""
+SELECT seq, entity, key, fields, coalesce(valid, false) AND len(fields) > 0 AS accepted FROM (
+  SELECT seq, entity, key_column AS key, valid,
+         {_case_entity(lambda s: f"list_filter(present, lambda c: c <> '{s.key}')")} AS fields
+  FROM ({_PARSED_SQL}) WHERE op = 'update'
+)
+"""
+
+
 # ---------------------------------------------------------------- restartable application
 
 
