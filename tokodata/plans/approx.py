@@ -21,7 +21,7 @@ from tokodata.sources.warehouse import Warehouse
 
 # Relative standard deviations: error budgets of 5% and 2% are then several deviations wide.
 MONTHLY_ORDERS_RSD = 0.01
-YEARLY_CUSTOMERS_RSD = 0.004
+YEARLY_CUSTOMERS_RSD = 0.005
 # Rank error of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -11,13 +11,10 @@ moves one row per map partition rather than one per referencing row.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tokodata.functions.dates import days_between
 from tokodata.schema import (
@@ -143,21 +140,21 @@ def conflicting_sale_versions(wh: Warehouse) -> DataFrame:
     )
 
 
-def _loose_name(values: pd.Series) -> pd.Series:
-    def key(s):
-        if s is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", s).split()).lower()
+def nfc(text: Column) -> Column:
+    """Unicode NFC composition, done in the JVM by ICU (bundled with Spark)."""
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
-    return values.map(key, na_action="ignore")
 
-
-loose_name_key = F.pandas_udf(_loose_name, T.StringType())
+def loose_name_key(name: Column) -> Column:
+    """Name brought to NFC, trimmed, inner white-space runs collapsed to one space, lower-cased."""
+    trimmed = F.regexp_replace(nfc(name), r"^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
 
 
 def namesake_customers(wh: Warehouse) -> DataFrame:
     """Customer names shared by several ids, matched loosely (Unicode form, spacing and case ignored)."""
-    keyed = wh.dim_customer.select("customer_id", "customer_name", loose_name_key("customer_name").alias("name_key"))
+    keyed = wh.dim_customer.select("customer_id", "customer_name", loose_name_key(F.col("customer_name")).alias("name_key"))
     return (
         keyed.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
         .groupBy("name_key")
