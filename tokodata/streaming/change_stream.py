@@ -13,12 +13,12 @@ unfinished batch, so no change is applied twice.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators.changes import INVALID, changes_for, classify, new_table, parse_changes
+from tokodata.operators.changes import INVALID, classify_many, new_table, parse_changes
 from tokodata.schema import CHANGE_LOG, ENTITY_TABLES, WRITABLE_TABLES
 from tokodata.sources.files import new_run_dir
 from tokodata.sources.warehouse import read_table
@@ -40,27 +40,31 @@ def _apply_batch(store: BatchStore, tables: dict[str, DataFrame]):
         history = parse_changes(earlier.unionByName(this_batch).dropDuplicates(["seq"]))
         fresh = parse_changes(this_batch)
 
-        cached = []
-        outcomes = [
-            fresh.where(~F.col("entity").isin(*ENTITY_TABLES)).select(
-                "seq", "entity", "op", F.col("key_column").alias("key"), F.lit(INVALID).alias("status")
+        touched = fresh.where(F.col("key").isNotNull()).select("entity", "key").distinct()
+        replay = history.join(touched, ["entity", "key"], "left_semi").unionByName(fresh.where(F.col("key").isNull()))
+        stored = {
+            spec.name: tables[spec.name].join(
+                touched.where(F.col("entity") == F.lit(spec.entity)).select(F.col("key").alias(spec.key)),
+                spec.key,
+                "left_semi",
             )
-        ]
-        for spec in WRITABLE_TABLES:
-            mine = changes_for(fresh, spec)
-            touched = mine.where(F.col("key").isNotNull()).select("key").distinct()
-            keyed = changes_for(history, spec).join(touched, "key", "left_semi")
-            unkeyed = mine.where(F.col("key").isNull())
-            stored = tables[spec.name].join(touched.withColumnRenamed("key", spec.key), spec.key, "left_semi")
-            classified = classify(keyed.unionByName(unkeyed), stored, spec).persist()
-            cached.append(classified)
-            outcomes.append(classified.select("seq", "entity", "op", "key", "status"))
-            store.write(new_table(classified, stored, spec), f"rows_{spec.name}", batch_id, attempt)
-            store.write(touched, f"touched_{spec.name}", batch_id, attempt)
-        store.write(reduce(DataFrame.unionByName, outcomes), "outcomes", batch_id, attempt)
+            for spec in WRITABLE_TABLES
+        }
+        store.write(classify_many(replay, stored, list(WRITABLE_TABLES)), "classified", batch_id, attempt)
+        classified = spark.read.parquet(store.location("classified", batch_id, attempt))
+
+        unknown = fresh.where(~F.col("entity").isin(*ENTITY_TABLES)).select(
+            "seq", "entity", "op", F.col("key_column").alias("key"), F.lit(INVALID).alias("status")
+        )
+        writes = {
+            f"rows_{spec.name}": new_table(classified, stored[spec.name], spec) for spec in WRITABLE_TABLES
+        }
+        writes["touched"] = touched
+        writes["outcomes"] = classified.select("seq", "entity", "op", "key", "status").unionByName(unknown)
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for f in [pool.submit(store.write, df, name, batch_id, attempt) for name, df in writes.items()]:
+                f.result()
         store.commit(batch_id, attempt)
-        for df in cached:
-            df.unpersist()
 
     return handle
 
@@ -94,7 +98,7 @@ def streamed_table(spark: SparkSession, output: str, stored: DataFrame, table: s
     """The table after every committed batch: newest version per touched key, stored rows otherwise."""
     spec = next(s for s in WRITABLE_TABLES if s.name == table)
     store = BatchStore(spark, output)
-    touched = store.read(f"touched_{table}", "key string")
+    touched = store.read("touched", "entity string, key string").where(F.col("entity") == F.lit(spec.entity))
     newest = touched.groupBy("key").agg(F.max("batch_id").alias("batch_id")).withColumnRenamed("key", spec.key)
     rows = store.read(f"rows_{table}", ", ".join(f"{c} {t.simpleString()}" for c, t in spec.columns))
     current = rows.join(newest, [spec.key, "batch_id"], "left_semi").select(*spec.column_names)
