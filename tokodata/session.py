@@ -3,6 +3,13 @@
 Adaptive execution re-plans joins from runtime sizes (a side that turns out
 small is broadcast, a skewed partition is split) and coalesces small shuffle
 partitions. The session time zone is pinned so dates never shift.
+
+`CLUSTER` adds the settings meant for a large cluster reading tens of
+terabytes: many initial shuffle partitions that adaptive execution coalesces to
+about 256 MB each, larger scan splits, a broadcast threshold that still keeps
+every broadcast side small, runtime bloom filters that shrink the fact side of
+a join to a filtered dimension before its shuffle, and the RocksDB state store
+so streaming state (for instance one entry per order) lives off the JVM heap.
 """
 
 from __future__ import annotations
@@ -18,6 +25,18 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+CLUSTER = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tokodata", extra=None):
     builder = SparkSession.builder.master(master).appName(app_name)

@@ -8,13 +8,13 @@ cannot take its type. Nothing is filtered, de-duplicated or trimmed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from tokodata.schema import CHANGE_LOG, SALES_FEED, SPECS, WAREHOUSE_TABLES, TableSpec
 
@@ -27,18 +27,6 @@ class MissingColumnError(ValueError):
     pass
 
 
-def _table_path(root: str, name: str, fmt: str) -> str | None:
-    """The stored location of a table under root: `name.fmt`, or a folder `name`."""
-    candidates = [f"{root.rstrip('/')}/{name}.{fmt}", f"{root.rstrip('/')}/{name}"]
-    local = root.startswith("/") or root.startswith("file:")
-    for c in candidates:
-        if not local:
-            return None
-        if os.path.exists(c.removeprefix("file:")):
-            return c
-    return None
-
-
 def _typed(column: str, stored: T.DataType, wanted: T.DataType, table: str) -> Column:
     """Cast a stored column to its spec type, failing on values that do not fit.
 
@@ -69,16 +57,31 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[_typed(c, stored[c], t, spec.name) for c, t in spec.columns])
 
 
+def table_locations(root: str, spec: TableSpec, fmt: str = "parquet") -> list[str]:
+    """Where a table may be stored under root: a file or folder under its name or its legacy name."""
+    base = root.rstrip("/")
+    names = [spec.name] + ([spec.legacy_name] if spec.legacy_name else [])
+    return [loc for n in names for loc in (f"{base}/{n}.{fmt}", f"{base}/{n}")]
+
+
+def locate_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> tuple[str, DataFrame]:
+    """The first existing location of a table and its DataFrame with stored types.
+
+    Works on any file system Spark reads: existence is checked by Spark's own
+    file listing, which fails fast on a missing path.
+    """
+    for loc in table_locations(root, spec, fmt):
+        try:
+            return loc, spark.read.format(fmt).load(loc)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    raise MissingTableError(f"no table {spec.name} under {root}")
+
+
 def read_raw(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """The table under root by its name (or its legacy name), with its stored types."""
-    path = _table_path(root, spec.name, fmt)
-    if path is None and spec.legacy_name:
-        path = _table_path(root, spec.legacy_name, fmt)
-    if path is None:
-        if root.startswith("/") or root.startswith("file:"):
-            raise MissingTableError(f"no table {spec.name} under {root}")
-        path = f"{root.rstrip('/')}/{spec.name}.{fmt}"
-    return spark.read.format(fmt).load(path)
+    return locate_table(spark, root, spec, fmt)[1]
 
 
 def read_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
