@@ -29,3 +29,7 @@ def test_extracts_match_sql(spark, request, folder):
     assert_matches_sql(X.format_courier_lead_time(R.courier_lead_time(wh)), X.FORMAT_COURIER_LEAD_TIME_SQL, path)
     assert_matches_sql(X.format_rating_distribution(R.rating_distribution(wh)), X.FORMAT_RATING_DISTRIBUTION_SQL, path)
     assert_matches_sql(A.approx_top_products_by_revenue(wh), A.TOP_PRODUCTS_BY_REVENUE_SQL, path)
+
+
+def test_export_lines_match_sql(spark, sf001, tmp_path):
+    assert_matches_sql(X.export_monthly_trend(spark, Warehouse.load(spark, sf001), str(tmp_path / "j")), X.EXPORT_REPORT_JSON_SQL, sf001)

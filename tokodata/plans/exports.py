@@ -92,6 +92,13 @@ def _unknown_sql(x: str) -> str:
     return f"coalesce(nullif({x}, ''), 'Tidak Diketahui')"
 
 
+EXPORT_REPORT_JSON_SQL = f"""
+SELECT '{{"month":' || coalesce('"' || month || '"', 'null')
+       || ',"revenue":' || coalesce(CAST(revenue AS VARCHAR), 'null')
+       || ',"order_count":' || CAST(order_count AS VARCHAR) || '}}' AS line
+FROM ({reports.MONTHLY_SALES_TREND_SQL})
+"""
+
 FORMAT_KPIS_FOR_EXPORT_SQL = f"""
 SELECT {_rupiah_sql('revenue')} AS revenue_text, {_grouped_int_sql('order_count')} AS order_count_text,
        {_rupiah_sql('avg_order_value')} AS avg_order_value_text

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokodata.functions.parsing import int_prefix, mixed_date, money_prefix
 from tokodata.operators.changes import CONFLICT, INSERTED, INVALID
 from tokodata.schema import FACT_SALES, SALE_STATUSES
-from tokodata.sources.files import new_run_dir, read_back, write_table
+from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import read_sales_feed, read_table
 
 ID_COLUMNS = ("sale_id", "product_id", "customer_id", "order_id")
@@ -97,14 +97,15 @@ def ingest(spark: SparkSession, feed: DataFrame, fact_sales: DataFrame, target:
     checked_path = write_table(failed_fields(normalize_sales_feed(feed)), f"{target}/checked")
     checked = read_back(spark, checked_path)
     quarantined = feed.join(checked.where(F.size("failed") > 0).select("feed_id", "failed"), "feed_id")
-    paths = {"quarantine": write_table(quarantined, f"{target}/quarantine")}
-    outcomes_path = write_table(feed_outcomes(checked, fact_sales), f"{target}/feed_outcomes")
-    outcomes = read_back(spark, outcomes_path)
-    paths["outcomes"] = outcomes_path
-    paths["fact_sales"] = write_table(
-        fact_sales.select(*FACT_SALES.column_names).unionByName(accepted_lines(outcomes)), f"{target}/fact_sales"
+    outcomes = feed_outcomes(checked, fact_sales)
+    new_sales = fact_sales.select(*FACT_SALES.column_names).unionByName(accepted_lines(outcomes))
+    return write_concurrently(
+        {
+            "quarantine": (quarantined, f"{target}/quarantine"),
+            "outcomes": (outcomes, f"{target}/feed_outcomes"),
+            "fact_sales": (new_sales, f"{target}/fact_sales"),
+        }
     )
-    return paths
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests

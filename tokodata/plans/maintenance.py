@@ -16,7 +16,6 @@ parse and one classification, and are then written as concurrent jobs.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,7 +32,7 @@ from tokodata.operators.changes import (
     parse_changes,
 )
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, ENTITY_TABLES, FACT_SALES, TableSpec
-from tokodata.sources.files import new_run_dir, read_back, write_table
+from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import read_change_log, read_table
 
 OUTCOME_COLUMNS = ["seq", "entity", "op", "key", "status"]
@@ -137,17 +136,6 @@ def apply_change_log(
     return AppliedChanges(outcomes=written.pop("outcomes"), snapshots=written)
 
 
-def write_concurrently(writes: dict[str, tuple[DataFrame, str]]) -> dict[str, str]:
-    """Write independent tables as concurrent Spark jobs; returns name -> location.
-
-    Each table is a small job at low volume, so running them side by side keeps
-    the executors busy instead of waiting on one job's last task at a time.
-    """
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = {name: pool.submit(write_table, df, loc) for name, (df, loc) in writes.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 

@@ -9,6 +9,7 @@ Scratch and output folders live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by:
     return target
 
 
+def write_concurrently(writes: dict[str, tuple[DataFrame, str]], fmt: str = "parquet") -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs; returns name -> location.
+
+    Small jobs leave most executors idle while their last tasks finish; running
+    independent writes side by side keeps the cluster busy.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = {name: pool.submit(write_table, df, loc, fmt) for name, (df, loc) in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
