@@ -131,3 +131,18 @@ def test_matches_sql(spark, request, folder, job, sql):
 def test_load_report(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_matches_sql(L.load_report(spark, path), L.LOAD_WAREHOUSE_SQL, path)
+
+
+def test_format_for_export(spark, wh):
+    out = X.format_for_export(
+        wh.fact_sales.where("sale_id IN ('D1', 'D3', 'D8')"),
+        {"line_total": "rupiah", "sale_status": "status", "sale_date": "date"},
+    )
+    got = {r.sale_id: (r.line_total_text, r.sale_status_text, r.sale_date_text) for r in out.collect()}
+    assert got == {
+        "D1": ("Rp 100", "Dikirim", "2023-01-15"),
+        "D3": ("Rp 25", "Dibatalkan", "2024-02-02"),
+        "D8": ("N/A", "Diproses", "2022-06-01"),
+    }
+    with pytest.raises(ValueError):
+        X.format_for_export(wh.fact_sales, {"line_total": "euro"})

@@ -18,6 +18,9 @@ RUPIAH_PREFIX = "Rp "
 DAYS_UNIT = "Hari"
 RATING_LABEL_PREFIX = "Rating "
 
+# Captions the sales form shows for each stored sale status.
+STATUS_CAPTIONS = {"Pending": "Diproses", "Completed": "Dikirim", "Cancelled": "Dibatalkan"}
+
 
 def rupiah(x: Column) -> Column:
     """Whole rupiah, half up, '.'-grouped: 1234567.50 -> 'Rp 1.234.568', -1500 -> '-Rp 1.500'; null -> 'N/A'."""
@@ -63,3 +66,22 @@ def rating_label(x: Column) -> Column:
 
 def date_text(x: Column) -> Column:
     return F.coalesce(F.date_format(x, "yyyy-MM-dd"), F.lit(NOT_AVAILABLE))
+
+
+def status_caption(x: Column) -> Column:
+    """The form's caption of a stored sale status; other values as stored, or 'Tidak Diketahui'."""
+    captions = F.create_map(*[F.lit(v) for kv in STATUS_CAPTIONS.items() for v in kv])
+    return F.coalesce(F.try_element_at(captions, x), label_or_unknown(x))
+
+
+FORMATTERS = {
+    "rupiah": rupiah,
+    "number": grouped_number,
+    "integer": lambda c: grouped_number(c, 0),
+    "days": days_text,
+    "percent": percent_text,
+    "label": label_or_unknown,
+    "rating": rating_label,
+    "date": date_text,
+    "status": status_caption,
+}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokodata.functions.formatting import (
+    FORMATTERS,
     date_text,
     days_text,
     grouped_number,
@@ -24,6 +25,19 @@ from tokodata.sources.files import export_json, new_run_dir
 from tokodata.sources.warehouse import Warehouse
 
 
+def format_for_export(df: DataFrame, formats: dict[str, str], suffix: str = "_text") -> DataFrame:
+    """A readable extract of any table or report.
+
+    `formats` maps a column to one of: rupiah, number, integer, days, percent,
+    label, rating, date, status. Each named column gets a text twin named
+    column + suffix (or is replaced when suffix is empty); other columns stay.
+    """
+    unknown = {k: v for k, v in formats.items() if v not in FORMATTERS}
+    if unknown:
+        raise ValueError(f"unknown formats {unknown}; choose from {sorted(FORMATTERS)}")
+    return df.withColumns({f"{c}{suffix}": FORMATTERS[kind](F.col(c)) for c, kind in formats.items()})
+
+
 def format_kpis(kpis: DataFrame) -> DataFrame:
     """KPI row as text: rupiah amounts and a '.'-grouped order count; N/A for missing values."""
     return kpis.select(
