@@ -20,9 +20,9 @@ def _text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
-        return repr(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(v, (int, float, Decimal)):
+        return str(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False, default=str)
 
 
 def _typed(column, text):
@@ -58,7 +58,7 @@ def _parse(body):
     if body is None:
         return None
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_float=Decimal)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -69,7 +69,13 @@ def serial_apply(tables: dict[str, list[tuple]], changes, ops=None, entities=Non
 
     Returns ({seq: (entity, op, key, status)}, {table: [rows]}).
     """
-    state = {name: [list(r) for r in rows] for name, rows in tables.items()}
+    state = {}
+    for spec in ENTITY_TABLES.values():
+        k = spec.column_names.index(spec.key)
+        index: dict = {}
+        for r in tables.get(spec.name, []):
+            index.setdefault(r[k], []).append(list(r))
+        state[spec.name] = index
     outcomes = {}
     for ch in sorted(changes, key=lambda c: c["seq"]):
         op = ch["op"].strip().lower()
@@ -82,44 +88,46 @@ def serial_apply(tables: dict[str, list[tuple]], changes, ops=None, entities=Non
         if spec is None:
             outcomes[ch["seq"]] = (entity, op, ch["key"], 400)
             continue
-        rows = state[spec.name]
+        index = state[spec.name]
         cols = spec.column_names
-        k = cols.index(spec.key)
         obj = _parse(ch["body"])
+
+        def exists(key):
+            return key is not None and bool(index.get(key))
+
         if op == "insert":
             key = _text(obj.get(spec.key)) if obj is not None else None
             if obj is None or any(c not in obj for c in cols):
                 status = 400
-            elif key is None or any(r[k] == key for r in rows):
+            elif key is None or exists(key):
                 status = 409
             else:
                 typed = [_typed(c, _text(obj[c])) if spec is FACT_SALES else (_text(obj[c]), True) for c in cols]
                 if not all(ok for _, ok in typed):
                     status = 500
                 else:
-                    rows.append([v for v, _ in typed])
+                    index.setdefault(key, []).append([v for v, _ in typed])
                     status = 201
         elif op == "update":
             key = ch["key"]
             fields = [c for c in cols if c != spec.key and obj is not None and c in obj]
             if obj is None or not fields:
                 status = 400
-            elif key is None or not any(r[k] == key for r in rows):
+            elif not exists(key):
                 status = 404
             else:
                 typed = {c: _typed(c, _text(obj[c])) if spec is FACT_SALES else (_text(obj[c]), True) for c in fields}
                 if not all(ok for _, ok in typed.values()):
                     status = 500
                 else:
-                    for r in rows:
-                        if r[k] == key:
-                            for c, (v, _) in typed.items():
-                                r[cols.index(c)] = v
+                    for r in index[key]:
+                        for c, (v, _) in typed.items():
+                            r[cols.index(c)] = v
                     status = 200
         elif op == "delete":
             key = ch["key"]
-            if key is not None and any(r[k] == key for r in rows):
-                state[spec.name] = [r for r in rows if r[k] != key]
+            if exists(key):
+                index[key] = []
                 status = 200
             else:
                 status = 404
@@ -127,4 +135,4 @@ def serial_apply(tables: dict[str, list[tuple]], changes, ops=None, entities=Non
             key = ch["key"]
             status = 400
         outcomes[ch["seq"]] = (entity, op, key, status)
-    return outcomes, {n: [tuple(r) for r in rows] for n, rows in state.items()}
+    return outcomes, {n: [tuple(r) for rows in index.values() for r in rows] for n, index in state.items()}

@@ -79,7 +79,12 @@ def _serial_inputs(spark, path):
     return tables, changes
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.fixture(scope="session")
+def sf01(data_dir):
+    return str(data_dir / "sf0.1")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir", "sf01"])
 def test_whole_log_equals_serial_model(spark, request, folder, tmp_path):
     path = request.getfixturevalue(folder)
     tables, changes = _serial_inputs(spark, path)

@@ -41,6 +41,16 @@ ALL_FIELDS: tuple[str, ...] = tuple(dict.fromkeys(c for s in ENTITY_TABLES.value
 
 BODY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ALL_FIELDS])
 
+# Numeric fields parsed a second time as exact decimals: JSON numbers keep every
+# digit this way, whereas their JSON text passes through a double.
+EXACT = T.DecimalType(38, 18)
+NUMERIC_FIELDS: tuple[str, ...] = tuple(
+    c
+    for c in ALL_FIELDS
+    if any(isinstance(s.type_of(c), (T.IntegerType, T.DecimalType)) for s in ENTITY_TABLES.values() if c in s.column_names)
+)
+NUMERIC_SCHEMA = T.StructType([T.StructField(c, EXACT, True) for c in NUMERIC_FIELDS])
+
 SEQ_BUCKET = 1 << 16
 
 
@@ -86,6 +96,7 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
         valid.alias("valid"),
         keys.alias("_keys"),
         F.from_json(body, BODY_SCHEMA).alias("v"),
+        F.from_json(body, NUMERIC_SCHEMA).alias("n"),
     )
     insert_key = F.when(F.col("valid"), _by_entity(body_key))
     return parsed.select(
@@ -97,29 +108,37 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
         "valid",
         F.coalesce(_by_entity(present_for), F.array().cast("array<string>")).alias("present"),
         "v",
+        "n",
     )
 
 
 # ---------------------------------------------------------------- typed values of sales fields
 
 
-def _integral_int(text: Column) -> Column:
-    d = text.try_cast(T.DecimalType(38, 10))
-    fits = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(-(2**31))) & (d <= F.lit(2**31 - 1))
-    return F.when(fits, d.cast("int"))
+def _exact(text: Column, exact: Column | None) -> Column:
+    """The field as an exact decimal: from the decimal parse, else from its text."""
+    from_text = text.try_cast(EXACT)
+    return from_text if exact is None else F.coalesce(exact, from_text)
+
+
+def _integral_int(number: Column) -> Column:
+    fits = number.isNotNull() & (number == F.floor(number)) & (number >= F.lit(-(2**31))) & (number <= F.lit(2**31 - 1))
+    return F.when(fits, number.cast("int"))
 
 
 def _iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def typed_value(spec: TableSpec, column: str, text: Column) -> Column:
-    """The JSON text of a field converted to its column type; null when it cannot be."""
+def field_value(spec: TableSpec, column: str) -> Column:
+    """A parsed change's field converted to its column type; null when it cannot be."""
     dtype = spec.type_of(column)
+    text = F.col(f"v.{column}")
+    exact = F.col(f"n.{column}") if column in NUMERIC_FIELDS else None
     if isinstance(dtype, T.IntegerType):
-        return _integral_int(text)
+        return _integral_int(_exact(text, exact))
     if isinstance(dtype, T.DecimalType):
-        return text.try_cast(dtype)
+        return _exact(text, exact).try_cast(dtype)
     if isinstance(dtype, T.DateType):
         return _iso_date(text)
     return text
@@ -131,9 +150,8 @@ def _values_ok(spec: TableSpec, fields: Column) -> Column:
     for column, dtype in spec.columns:
         if isinstance(dtype, T.StringType):
             continue
-        text = F.col(f"v.{column}")
-        sent = F.array_contains(fields, column) & text.isNotNull()
-        ok = ok & ~(sent & typed_value(spec, column, text).isNull())
+        sent = F.array_contains(fields, column) & F.col(f"v.{column}").isNotNull()
+        ok = ok & ~(sent & field_value(spec, column).isNull())
     return ok
 
 
@@ -267,7 +285,7 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
         accepted.where(op == "insert")
         .join(per_key.where(F.col("alive")).select("key", "origin_seq"), "key")
         .where(F.col("seq") == F.col("origin_seq"))
-        .select(*[typed_value(spec, c, F.col(f"v.{c}")).cast(t).alias(c) for c, t in spec.columns])
+        .select(*[field_value(spec, c).cast(t).alias(c) for c, t in spec.columns])
     )
     kept = table.join(per_key.where(F.col("deleted")).select(F.col("key").alias(spec.key)), spec.key, "left_anti")
 
@@ -279,7 +297,7 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
         .agg(
             *[
                 F.max_by(
-                    F.struct(typed_value(spec, c, F.col(f"v.{c}")).cast(t).alias("value")),
+                    F.struct(field_value(spec, c).cast(t).alias("value")),
                     F.when(F.array_contains(F.col("fields"), c), F.col("seq")),
                 ).alias(f"_p_{c}")
                 for c, t in spec.columns
