@@ -3,14 +3,13 @@
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tokodata.plans import feed as FD
 from tokodata.plans import maintenance as M
 from tokodata.plans import reports as R
-from tokodata.schema import CHANGE_LOG, FACT_SALES, SALES_FEED, WRITABLE_TABLES
+from tokodata.schema import FACT_SALES, WRITABLE_TABLES
 from tokodata.sources.files import read_back
 from tokodata.sources.warehouse import Warehouse, read_change_log, read_sales_feed, read_table
 from tokodata.streaming import change_stream, feed_stream, live_kpis

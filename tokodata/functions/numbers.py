@@ -41,7 +41,3 @@ def percent_half_up(part: Column, whole: Column, result_type: T.DecimalType = T.
     """100 * part / whole rounded half up to 2 decimals."""
     return half_up_divide(part.cast(_INT) * F.lit(100), whole, 2, result_type)
 
-
-def round_half_up(x: Column, scale: int) -> Column:
-    """Half-up rounding (Spark's `round` rounds half up for decimals and doubles)."""
-    return F.round(x, scale)

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokodata.functions.dates import check_year
 from tokodata.plans import feed, maintenance, quality, reports
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, WAREHOUSE_TABLES
-from tokodata.sources.files import export_json, new_run_dir, read_back, write_table
+from tokodata.sources.files import export_json, new_run_dir, read_back, write_concurrently
 from tokodata.sources.warehouse import Warehouse, read_change_log, read_sales_feed, read_table
 
 LATEST = "latest"
@@ -25,7 +26,7 @@ LATEST = "latest"
 def resolve_year(wh: Warehouse, year):
     """'latest' becomes the newest order year (one number fetched), None keeps all years."""
     if year != LATEST:
-        return reports.check_year(year)
+        return check_year(year)
     row = reports.latest_year(wh).first()
     return row["year"] if row is not None else None
 
@@ -72,10 +73,13 @@ def nightly_refresh(spark: SparkSession, path: str, target: str) -> DataFrame:
     wh = Warehouse.load(spark, path)
     written: list[tuple[str, str, str]] = []
 
-    audit = write_table(quality.check_integrity(wh), f"{target}/audit/integrity")
-    written.append(("audit", "check_integrity", audit))
-    rules = write_table(quality.check_field_rules(wh), f"{target}/audit/field_rules")
-    written.append(("audit", "check_field_rules", rules))
+    audits = write_concurrently(
+        {
+            "check_integrity": (quality.check_integrity(wh), f"{target}/audit/integrity"),
+            "check_field_rules": (quality.check_field_rules(wh), f"{target}/audit/field_rules"),
+        }
+    )
+    written += [("audit", name, loc) for name, loc in audits.items()]
 
     writable = (DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_SALES)
     applied = maintenance.apply_change_log(

@@ -22,15 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators.changes import (
-    INVALID,
-    changes_for,
-    classify,
-    classify_many,
-    new_table,
-    normalized_op,
-    parse_changes,
-)
+from tokodata.operators.changes import INVALID, classify_many, new_table, parse_changes
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, ENTITY_TABLES, FACT_SALES, TableSpec
 from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import read_change_log, read_table
@@ -46,10 +38,6 @@ class AppliedChanges:
     snapshots: dict[str, str]
 
 
-def parsed_log(change_log: DataFrame) -> DataFrame:
-    return parse_changes(change_log)
-
-
 def check_required_fields(change_log: DataFrame) -> DataFrame:
     """Inserts lacking a required field (presence only): seq, entity, missing (in column order)."""
     parsed = parse_changes(change_log).where(F.col("op") == "insert")
@@ -86,12 +74,6 @@ def check_patch_fields(change_log: DataFrame) -> DataFrame:
     )
 
 
-def apply_to_table(parsed: DataFrame, table: DataFrame, spec: TableSpec, ops: tuple[str, ...] | None = None):
-    """(new table, classified changes) for one entity's changes, optionally of some ops only."""
-    classified = classify(changes_for(parsed, spec, ops), table, spec)
-    return new_table(classified, table, spec), classified
-
-
 def outcomes_of(classified: DataFrame) -> DataFrame:
     return classified.select(*OUTCOME_COLUMNS)
 
@@ -116,7 +98,7 @@ def apply_change_log(
     Each change sees every earlier change of its table (restricted to `ops`
     when given). Returns the written locations.
     """
-    parsed = parsed_log(change_log)
+    parsed = parse_changes(change_log)
     selected = parsed if ops is None else parsed.where(F.col("op").isin(*ops))
     classified = classify_many(selected, {s.name: tables[s.name] for s in specs}, list(specs))
     classified = read_back(spark, write_table(classified, f"{target}/classified"))
@@ -355,5 +337,3 @@ def run_employee_snapshot_after_changes(spark, path):
 def run_sales_snapshot_after_changes(spark, path):
     return _snapshot(spark, path, FACT_SALES)
 
-
-__all__ = ["normalized_op"]

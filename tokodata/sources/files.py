@@ -12,7 +12,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DEFAULT_SUBDIR = "tokodata-checkpoints"
 
@@ -75,7 +74,3 @@ def export_json(df: DataFrame, path: str) -> str:
     )
     return path
 
-
-def json_lines(df: DataFrame) -> DataFrame:
-    """The JSON text of each row as `line`, without writing: nulls kept as JSON null."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("line"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tokodata.schema import CHANGE_LOG, SALES_FEED, SPECS, WAREHOUSE_TABLES, TableSpec
+from tokodata.schema import CHANGE_LOG, SALES_FEED, WAREHOUSE_TABLES, TableSpec
 
 
 class MissingTableError(FileNotFoundError):
@@ -196,6 +196,3 @@ class Warehouse:
     def items(self):
         return [(name, self.table(name)) for name in self.TABLES]
 
-
-def spec_of(name: str) -> TableSpec:
-    return SPECS[name]
