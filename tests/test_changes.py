@@ -111,3 +111,38 @@ def test_single_op_jobs_equal_serial_model(spark, sf001, op, tmp_path):
         )
         got = {r.seq: (r.key, r.status) for r in read_back(spark, applied.outcomes).collect()}
         assert got == {s: (v[2], v[3]) for s, v in expected.items()}, spec.name
+
+
+def test_whole_log_with_narrow_seq_ranges(spark, sf001, tmp_path):
+    """Seq ranges of 7 make every busy key span many ranges, so the carry across ranges decides."""
+    tables, changes = _serial_inputs(spark, sf001)
+    expected_outcomes, expected_tables = serial_apply(tables, changes)
+    frames = {s.name: read_table(spark, sf001, s) for s in WRITABLE_TABLES}
+    applied = M.apply_change_log(spark, read_change_log(spark, sf001), frames, str(tmp_path / "run"), bucket=7)
+    got = {r.seq: (r.entity, r.op, r.key, r.status) for r in read_back(spark, applied.outcomes).collect()}
+    assert got == expected_outcomes
+    for spec in WRITABLE_TABLES:
+        got_rows = Counter(tuple(r) for r in read_back(spark, applied.snapshots[spec.name]).collect())
+        assert got_rows == Counter(expected_tables[spec.name]), spec.name
+
+
+def test_prefix_scan_property(spark):
+    """last_event_before equals a brute-force scan for random histories and range widths."""
+    import random
+
+    from tokodata.operators.changes import last_event_before
+
+    rng = random.Random(7)
+    rows = []
+    for key in ["hot"] * 400 + [f"k{i}" for i in range(60)]:
+        rows.append((key, rng.randrange(0, 5000), rng.choice([True, False, None, None])))
+    seen = set()
+    rows = [r for r in rows if (r[0], r[1]) not in seen and not seen.add((r[0], r[1]))]
+    df = spark.createDataFrame(rows, "key string, seq bigint, ev boolean")
+    expected = {}
+    for key, seq, _ in rows:
+        earlier = sorted((s, e) for k, s, e in rows if k == key and s < seq and e is not None)
+        expected[(key, seq)] = earlier[-1][1] if earlier else None
+    for width in (1, 3, 50, 100000):
+        got = {(r.key, r.seq): r.prior for r in last_event_before(df, ["key"], "seq", "ev", width).collect()}
+        assert got == expected, width

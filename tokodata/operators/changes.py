@@ -190,13 +190,16 @@ def _per_entity(specs: list[TableSpec], per_spec) -> Column:
     return expr
 
 
-def classify_many(changes: DataFrame, tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
+def classify_many(
+    changes: DataFrame, tables: dict[str, DataFrame], specs: list[TableSpec], bucket: int = SEQ_BUCKET
+) -> DataFrame:
     """Status of every change of the given entities, each applied in seq order to its table.
 
     One pipeline for all entities, keyed by (entity, key). `changes` holds
     parsed changes (any ops; an op other than insert, update or delete is
     invalid); changes of other entities are left out. Adds: fields (patchable
     fields sent), status, and the flags the new tables are built from.
+    `bucket` is the width of the seq ranges in the first level of the prefix scan.
     """
     specs = list(specs)
     op, key = F.col("op"), F.col("key")
@@ -231,7 +234,7 @@ def classify_many(changes: DataFrame, tables: dict[str, DataFrame], specs: list[
         [tables[s.name].select(F.lit(s.entity).alias("entity"), F.col(s.key).alias("key")) for s in specs],
     )
     stored = stored_keys.join(touched, ["entity", "key"], "left_semi").distinct().withColumn("_stored", F.lit(True))
-    keyed = last_event_before(staged.where(key.isNotNull()), ["entity", "key"], "seq", "_event")
+    keyed = last_event_before(staged.where(key.isNotNull()), ["entity", "key"], "seq", "_event", bucket)
     keyed = keyed.join(stored, ["entity", "key"], "left").withColumn(
         "_exists", F.coalesce(F.col("prior"), F.col("_stored"), F.lit(False))
     )

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators.changes import INVALID, classify_many, new_table, parse_changes
+from tokodata.operators.changes import INVALID, SEQ_BUCKET, classify_many, new_table, parse_changes
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, ENTITY_TABLES, FACT_SALES, TableSpec
 from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import read_change_log, read_table
@@ -92,6 +92,7 @@ def apply_change_log(
     target: str,
     specs: tuple[TableSpec, ...] = (DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_SALES),
     ops: tuple[str, ...] | None = None,
+    bucket: int = SEQ_BUCKET,
 ) -> AppliedChanges:
     """Apply the log to the given tables and write snapshots and outcomes under `target`.
 
@@ -100,7 +101,7 @@ def apply_change_log(
     """
     parsed = parse_changes(change_log)
     selected = parsed if ops is None else parsed.where(F.col("op").isin(*ops))
-    classified = classify_many(selected, {s.name: tables[s.name] for s in specs}, list(specs))
+    classified = classify_many(selected, {s.name: tables[s.name] for s in specs}, list(specs), bucket)
     classified = read_back(spark, write_table(classified, f"{target}/classified"))
 
     outcome_parts = [outcomes_of(classified)]
