@@ -28,6 +28,9 @@ CASES = [
     (R.rating_by_courier, R.RATING_BY_COURIER_SQL),
     (R.category_revenue_reconciliation, R.CATEGORY_REVENUE_RECONCILIATION_SQL),
     (R.line_total_mismatches, R.LINE_TOTAL_MISMATCHES_SQL),
+    (R.courier_status_mix, R.COURIER_STATUS_MIX_SQL),
+    (R.sale_status_revenue, R.SALE_STATUS_REVENUE_SQL),
+    (R.orders_without_shipment, R.ORDERS_WITHOUT_SHIPMENT_SQL),
 ]
 
 

@@ -356,6 +356,33 @@ def line_total_mismatches(wh: Warehouse) -> DataFrame:
     )
 
 
+def courier_status_mix(wh: Warehouse, year=None) -> DataFrame:
+    """Shipment rows per (courier, status) with their share of the courier's rows: who delays or returns most."""
+    counts = shipments(wh, year).groupBy("courier", "shipment_status").agg(F.count("*").alias("shipment_count"))
+    return with_share(counts, "shipment_count", ["courier"])
+
+
+def sale_status_revenue(wh: Warehouse) -> DataFrame:
+    """Lines and revenue per (order year, sale status as stored): how much headline revenue is cancelled or pending."""
+    lines = sales_lines(wh).withColumn("year", year_of(F.col("order_date")))
+    return lines.groupBy("year", "sale_status").agg(
+        F.count("*").alias("line_count"), _money_sum("line_total").alias("revenue")
+    )
+
+
+def orders_without_shipment(wh: Warehouse) -> DataFrame:
+    """Orders that have sales lines but no shipment row: the delivery backlog, with the order's lines and revenue."""
+    per_order = wh.fact_sales.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), _money_sum("line_total").alias("revenue")
+    )
+    shipped = wh.fact_shipment.select("order_id")
+    return (
+        per_order.join(wh.dim_order.select("order_id", "order_date"), "order_id")
+        .join(shipped, "order_id", "left_anti")
+        .select("order_id", "order_date", "line_count", "revenue")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 
@@ -586,6 +613,28 @@ SELECT year, CAST(coalesce(sum(line_total), 0) AS DECIMAL(28,2)) AS total_revenu
 FROM l GROUP BY 1
 """
 
+COURIER_STATUS_MIX_SQL = f"""
+WITH g AS (
+  SELECT h.courier, h.shipment_status, count(*) AS n
+  FROM fact_shipment h JOIN dim_order o ON h.order_id = o.order_id GROUP BY 1, 2
+), t AS (SELECT *, sum(n) OVER (PARTITION BY courier) AS total FROM g)
+SELECT courier, shipment_status, CAST(n AS BIGINT) AS shipment_count, {_PCT_SQL} AS pct FROM t
+"""
+
+SALE_STATUS_REVENUE_SQL = """
+SELECT CAST(year(o.order_date) AS INT) AS year, s.sale_status, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(s.line_total) AS DECIMAL(28,2)) AS revenue
+FROM fact_sales s JOIN dim_order o ON s.order_id = o.order_id GROUP BY 1, 2
+"""
+
+ORDERS_WITHOUT_SHIPMENT_SQL = """
+SELECT o.order_id, o.order_date, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(s.line_total) AS DECIMAL(28,2)) AS revenue
+FROM fact_sales s JOIN dim_order o ON s.order_id = o.order_id
+WHERE o.order_id NOT IN (SELECT order_id FROM fact_shipment WHERE order_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 LINE_TOTAL_MISMATCHES_SQL = """
 SELECT DISTINCT sale_id, quantity, unit_price, line_total,
        CAST(quantity * unit_price AS DECIMAL(28,2)) AS expected_total,
@@ -685,3 +734,15 @@ def run_category_revenue_reconciliation(spark: SparkSession, path: str) -> DataF
 
 def run_line_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
     return line_total_mismatches(_wh(spark, path))
+
+
+def run_courier_status_mix(spark: SparkSession, path: str) -> DataFrame:
+    return courier_status_mix(_wh(spark, path))
+
+
+def run_sale_status_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return sale_status_revenue(_wh(spark, path))
+
+
+def run_orders_without_shipment(spark: SparkSession, path: str) -> DataFrame:
+    return orders_without_shipment(_wh(spark, path))
