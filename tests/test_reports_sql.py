@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+"""Each report equals its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 

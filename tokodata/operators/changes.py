@@ -195,7 +195,7 @@ def classify_many(
 ) -> DataFrame:
     """Status of every change of the given entities, each applied in seq order to its table.
 
-    One pipeline for all entities, keyed by (entity, key). `changes` holds
+    One pass for all entities, keyed by (entity, key). `changes` holds
     parsed changes (any ops; an op other than insert, update or delete is
     invalid); changes of other entities are left out. Adds: fields (patchable
     fields sent), status, and the flags the new tables are built from.

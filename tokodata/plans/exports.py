@@ -82,7 +82,7 @@ def export_monthly_trend(spark: SparkSession, wh: Warehouse, target: str) -> Dat
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 
 def _rupiah_sql(x: str) -> str:

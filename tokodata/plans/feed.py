@@ -108,7 +108,7 @@ def ingest(spark: SparkSession, feed: DataFrame, fact_sales: DataFrame, target:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 NORMALIZE_SALES_FEED_SQL = r"""
 SELECT feed_id, received_at, sale_id, product_id, customer_id, order_id,

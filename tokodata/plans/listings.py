@@ -87,7 +87,7 @@ def load_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 SEARCH_PRODUCTS_SQL = "SELECT product_id, product_name, brand, subcategory_id FROM dim_product"
 

@@ -119,7 +119,7 @@ def apply_change_log(
     return AppliedChanges(outcomes=written.pop("outcomes"), snapshots=written)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 
 def _case_entity(per_spec) -> str:

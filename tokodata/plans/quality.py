@@ -1,11 +1,11 @@
 """Data-quality audits of the warehouse.
 
-Form rules the shop's pages enforce, key and reference integrity (which the
+Form rules the shop's pages enforce, key and referential integrity (which the
 database would otherwise check), repeated and conflicting sale rows,
 namesakes that name-based reports merge, and impossible lead times.
 
 Every audit emits only the violating values. References are pre-aggregated by
-value before the anti-join against the target's keys, so a hot reference value
+value before the anti-join against the target's keys, so a hot referenced value
 moves one row per map partition rather than one per referencing row.
 """
 
@@ -187,7 +187,7 @@ def negative_lead_times(wh: Warehouse) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 DUPLICATE_SALE_ROWS_SQL = """
 SELECT sale_id, product_id, customer_id, order_id, quantity, unit_price, line_total, sale_date, sale_status,

@@ -383,7 +383,7 @@ def orders_without_shipment(wh: Warehouse) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 
 def _duck_half_up(numerator: str, denominator: str, scale: int, out_type: str) -> str:

@@ -162,7 +162,7 @@ class Warehouse:
     ) -> Warehouse:
         """Read the nine tables from a SQL database.
 
-        `properties` carries the login (`user`/`password`, or the driver's
+        `properties` carries the login (`user`/`password`, or the JDBC driver's
         integrated-login option) and the JDBC `driver` class. `partitioning`
         maps a table to either `{"column", "lowerBound", "upperBound",
         "numPartitions"}` for a numeric or date column, or `{"predicates":

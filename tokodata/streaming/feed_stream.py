@@ -126,7 +126,7 @@ def latest_hourly_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return rows.where(F.col("batch_id") == F.lit(last)).select("window_start", "feed_rows", "usable_rows")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 FEED_HOURLY_ARRIVALS_SQL_TEMPLATE = """
 WITH q AS ({quarantine})
