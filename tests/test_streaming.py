@@ -76,3 +76,19 @@ def test_change_stream_out_of_order_equals_batch(spark, sf001, tmp_path):
         a = change_stream.streamed_table(spark, out, tables[spec.name], spec.name)
         b = read_back(spark, applied.snapshots[spec.name])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
+
+
+def test_feed_stream_out_of_order_equals_batch(spark, sf001, tmp_path):
+    src = _split_copy(spark, sf001, str(tmp_path / "data"), "sales_feed", "feed_id", pieces=3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    feed_stream.start_feed_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    assert feed_stream.BatchStore(spark, out).last_batch() == 2
+    stored = read_table(spark, sf001, FACT_SALES)
+    outcomes = feed_stream.ingested_outcomes(spark, out, stored)
+    assert_matches_sql(
+        outcomes.select("feed_id", "sale_id", F.col("status").cast("int").alias("status")), FD.INGEST_SALES_FEED_SQL, sf001
+    )
+    batch = FD.ingest(spark, read_sales_feed(spark, sf001), stored, str(tmp_path / "batch"))
+    a = feed_stream.ingested_fact_sales(spark, out, stored)
+    b = read_back(spark, batch["fact_sales"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -1,11 +1,12 @@
 """Continuous ingest of the sales feed, and arrivals per hour.
 
 Ingest: every micro-batch types its feed rows, writes the failing ones to the
-quarantine with their failed fields, and appends the good ones as candidate
-lines. Which candidate wins a sale id is decided in feed_id order over every
-committed batch, so a form that arrives late but was sent first still wins:
-the fact_sales view is the stored table plus the winning candidates, and the
-outcome of each feed row follows from the same rule. Batches are committed
+quarantine with their failed fields, records the good ones as candidates and
+appends to fact_sales the lines it accepts: the earliest feed row of a sale id
+that is not stored yet. Which row wins a sale id is decided in feed_id order
+over every committed batch, so a form that arrives late but was sent first
+still wins: readers keep an appended line only while it is the winner, and
+each feed row's outcome follows from the same rule. Batches are committed
 atomically (see `BatchStore`), so a restart never inserts a line twice.
 
 Hourly arrivals: a windowed count over received_at with no watermark, because
@@ -27,7 +28,7 @@ from tokodata.streaming.batches import BatchStore
 from tokodata.streaming.sources import stream_table
 
 
-def _ingest_batch(store: BatchStore):
+def _ingest_batch(store: BatchStore, fact_sales: DataFrame):
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = store.attempt()
         checked = failed_fields(normalize_sales_feed(batch)).persist()
@@ -35,17 +36,38 @@ def _ingest_batch(store: BatchStore):
         store.write(raw_failed, "quarantine", batch_id, attempt)
         good = checked.where(F.size("failed") == 0).drop("failed")
         store.write(good, "candidates", batch_id, attempt)
+        # Lines accepted as of this batch: the earliest feed row of a sale id not stored before.
+        ids = good.select("sale_id").distinct()
+        earlier = _candidates(store).join(ids, "sale_id", "left_semi").drop("batch_id")
+        first = earlier.unionByName(good).groupBy("sale_id").agg(F.min("feed_id").alias("_first"))
+        accepted = (
+            good.join(first, "sale_id")
+            .where(F.col("feed_id") == F.col("_first"))
+            .join(fact_sales.select("sale_id"), "sale_id", "left_anti")
+        )
+        store.write(accepted.select("feed_id", *_sales_columns()), "accepted", batch_id, attempt)
         store.commit(batch_id, attempt)
         checked.unpersist()
 
     return handle
 
 
-def start_feed_ingest(spark: SparkSession, root: str, output: str, checkpoints: str, trigger: dict | None = None):
+def _sales_columns():
+    return [F.trim(F.col(c)).alias(c) if c == "sale_status" else F.col(c) for c in FACT_SALES.column_names]
+
+
+def start_feed_ingest(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    checkpoints: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
     store = BatchStore(spark, output)
     return (
-        stream_table(spark, root, SALES_FEED)
-        .writeStream.foreachBatch(_ingest_batch(store))
+        stream_table(spark, root, SALES_FEED, max_files_per_trigger)
+        .writeStream.foreachBatch(_ingest_batch(store, read_table(spark, root, FACT_SALES)))
         .option("checkpointLocation", f"{checkpoints}/feed-ingest")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -86,14 +108,12 @@ def ingested_outcomes(spark: SparkSession, output: str, fact_sales: DataFrame) -
 
 
 def ingested_fact_sales(spark: SparkSession, output: str, fact_sales: DataFrame) -> DataFrame:
-    """The stored sales lines plus each winning candidate, status trimmed."""
+    """The stored sales lines plus the appended lines that are still the earliest feed row of their sale id."""
     store = BatchStore(spark, output)
     winners = ingested_outcomes(spark, output, fact_sales).where(F.col("status") == INSERTED).select("feed_id")
-    lines = _candidates(store).join(winners, "feed_id", "left_semi")
-    added = lines.select(
-        *[F.trim(F.col(c)).alias(c) if c == "sale_status" else F.col(c) for c in FACT_SALES.column_names]
-    )
-    return fact_sales.select(*FACT_SALES.column_names).unionByName(added)
+    schema = "feed_id bigint, " + ", ".join(f"{c} {t.simpleString()}" for c, t in FACT_SALES.columns)
+    appended = store.read("accepted", schema).join(winners, "feed_id", "left_semi")
+    return fact_sales.select(*FACT_SALES.column_names).unionByName(appended.select(*FACT_SALES.column_names))
 
 
 def start_hourly_arrivals(spark: SparkSession, root: str, output: str, checkpoints: str, trigger: dict | None = None):
