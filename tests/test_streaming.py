@@ -92,3 +92,38 @@ def test_feed_stream_out_of_order_equals_batch(spark, sf001, tmp_path):
     a = feed_stream.ingested_fact_sales(spark, out, stored)
     b = read_back(spark, batch["fact_sales"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_live_kpis_resume_after_stop(spark, sf001, tmp_path):
+    """Files arrive, the stream stops, more files arrive, the stream restarts: no line counts twice."""
+    full = _split_copy(spark, sf001, str(tmp_path / "full"), "fact_sales", "sale_id", pieces=3)
+    live = str(tmp_path / "live")
+    os.makedirs(os.path.join(live, "fact_sales"))
+    for f in os.listdir(full):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(full, f), os.path.join(live, f))
+    pieces = sorted(os.listdir(os.path.join(full, "fact_sales")))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    shutil.copy(os.path.join(full, "fact_sales", pieces[0]), os.path.join(live, "fact_sales", pieces[0]))
+    for q in live_kpis.start_live_kpis(spark, live, out, ck):
+        q.awaitTermination()
+    partial = live_kpis.latest_kpis(spark, out).first()
+    for p in pieces[1:]:
+        shutil.copy(os.path.join(full, "fact_sales", p), os.path.join(live, "fact_sales", p))
+    for q in live_kpis.start_live_kpis(spark, live, out, ck):
+        q.awaitTermination()
+    for q in live_kpis.start_live_kpis(spark, live, out, ck):
+        q.awaitTermination()
+    got = [tuple(r) for r in live_kpis.latest_kpis(spark, out).collect()]
+    assert got == [tuple(r) for r in R.sales_kpis(Warehouse.load(spark, sf001)).collect()]
+    assert partial.revenue < got[0][0]
+
+
+def test_uncommitted_attempt_is_invisible(spark, tmp_path):
+    store = live_kpis.BatchStore(spark, str(tmp_path / "store"))
+    store.write(spark.createDataFrame([(1,)], "x int"), "t", 0, "a-interrupted")
+    store.write(spark.createDataFrame([(2,)], "x int"), "t", 0, "b-retried")
+    store.commit(0, "b-retried")
+    assert [r.x for r in store.read("t").collect()] == [2]
+    store.write(spark.createDataFrame([(3,)], "x int"), "t", 1, "c")
+    assert [r.x for r in store.read("t").collect()] == [2]
