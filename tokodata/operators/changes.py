@@ -272,7 +272,13 @@ def classify(changes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame
 
 
 def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after the accepted changes of `classified`, columns as in `spec`."""
+    """The table after the accepted changes of `classified`, columns as in `spec`.
+
+    All accepted changes are first reduced to one summary row per touched key
+    (deleted or not, and the last patched value of each column), so the stored
+    table meets the changes in a single join: broadcast when the summary is
+    small, one shuffle otherwise.
+    """
     op, status = F.col("op"), F.col("status")
     accepted = classified.where(status.isin(INSERTED, APPLIED) & (F.col("entity") == F.lit(spec.entity)))
 
@@ -288,10 +294,8 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
         accepted.where(op == "insert")
         .join(per_key.where(F.col("alive")).select("key", "origin_seq"), "key")
         .where(F.col("seq") == F.col("origin_seq"))
-        .select(*[field_value(spec, c).cast(t).alias(c) for c, t in spec.columns])
+        .select(*[field_value(spec, c).cast(t).alias(c) for c, t in spec.columns], F.lit(True).alias("_new"))
     )
-    kept = table.join(per_key.where(F.col("deleted")).select(F.col("key").alias(spec.key)), spec.key, "left_anti")
-
     patches = (
         accepted.where(op == "update")
         .join(per_key.select("key", "origin_seq"), "key", "left")
@@ -307,11 +311,15 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
                 if c != spec.key
             ]
         )
+    )
+    summary = (
+        per_key.select("key", "deleted")
+        .join(patches, "key", "full")
         .withColumnRenamed("key", spec.key)
     )
-    rows = kept.unionByName(inserted)
-    patched = rows.join(patches, spec.key, "left")
-    return patched.select(
+    rows = table.select(*spec.column_names, F.lit(False).alias("_new")).unionByName(inserted)
+    joined = rows.join(summary, spec.key, "left").where(F.col("_new") | ~F.coalesce(F.col("deleted"), F.lit(False)))
+    return joined.select(
         *[
             F.col(c)
             if c == spec.key
