@@ -274,59 +274,57 @@ def classify(changes: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame
 def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after the accepted changes of `classified`, columns as in `spec`.
 
-    All accepted changes are first reduced to one summary row per touched key
-    (deleted or not, and the last patched value of each column), so the stored
-    table meets the changes in a single join: broadcast when the summary is
-    small, one shuffle otherwise.
+    One aggregation reduces the accepted changes to a summary row per key:
+    whether it was deleted, its last accepted insert (the origin of a new row)
+    and whether that insert still stands, and for each column the last patch
+    that sent it. A patch applies when it comes after the row's origin; the
+    last patch of a column overall is after the origin exactly when any is.
+    The stored table then meets the summary in a single join: broadcast when
+    the summary is small, one shuffle otherwise.
     """
-    op, status = F.col("op"), F.col("status")
+    op, status, seq = F.col("op"), F.col("status"), F.col("seq")
     accepted = classified.where(status.isin(INSERTED, APPLIED) & (F.col("entity") == F.lit(spec.entity)))
+    values = [c for c in spec.column_names if c != spec.key]
 
-    per_key = accepted.groupBy("key").agg(
-        F.max(F.when((op == "delete"), F.lit(True))).alias("deleted"),
-        F.max(F.when(op == "insert", F.col("seq"))).alias("origin_seq"),
+    def sent(c: str) -> Column:
+        return (op == "update") & F.array_contains(F.col("fields"), c)
+
+    summary = accepted.groupBy(F.col("key").alias(spec.key)).agg(
+        F.max(F.when(op == "delete", F.lit(True))).alias("_deleted"),
+        F.max(F.when(op == "insert", seq)).alias("_origin_seq"),
         F.max_by(
             F.when(op == "insert", F.lit(True)).when(op == "delete", F.lit(False)),
-            F.when(op.isin("insert", "delete"), F.col("seq")),
-        ).alias("alive"),
-    )
-    inserted = (
-        accepted.where(op == "insert")
-        .join(per_key.where(F.col("alive")).select("key", "origin_seq"), "key")
-        .where(F.col("seq") == F.col("origin_seq"))
-        .select(*[field_value(spec, c).cast(t).alias(c) for c, t in spec.columns], F.lit(True).alias("_new"))
-    )
-    patches = (
-        accepted.where(op == "update")
-        .join(per_key.select("key", "origin_seq"), "key", "left")
-        .where(F.col("seq") > F.coalesce(F.col("origin_seq"), F.lit(-1)))
-        .groupBy("key")
-        .agg(
-            *[
-                F.max_by(
-                    F.struct(field_value(spec, c).cast(t).alias("value")),
-                    F.when(F.array_contains(F.col("fields"), c), F.col("seq")),
-                ).alias(f"_p_{c}")
-                for c, t in spec.columns
-                if c != spec.key
-            ]
-        )
+            F.when(op.isin("insert", "delete"), seq),
+        ).alias("_alive"),
+        F.max_by(
+            F.struct(*[field_value(spec, c).cast(t).alias(c) for c, t in spec.columns]),
+            F.when(op == "insert", seq),
+        ).alias("_origin"),
+        *[F.max(F.when(sent(c), seq)).alias(f"_s_{c}") for c in values],
+        *[
+            F.max_by(F.struct(field_value(spec, c).cast(spec.type_of(c)).alias("value")), F.when(sent(c), seq)).alias(
+                f"_p_{c}"
+            )
+            for c in values
+        ],
     )
-    summary = (
-        per_key.select("key", "deleted")
-        .join(patches, "key", "full")
-        .withColumnRenamed("key", spec.key)
+    patch_cols = ["_origin_seq", *[f"_s_{c}" for c in values], *[f"_p_{c}" for c in values]]
+    inserted = summary.where(F.col("_alive") & F.col("_origin").isNotNull()).select(
+        *[F.col(f"_origin.{c}").alias(c) for c in spec.column_names], *patch_cols
     )
-    rows = table.select(*spec.column_names, F.lit(False).alias("_new")).unionByName(inserted)
-    joined = rows.join(summary, spec.key, "left").where(F.col("_new") | ~F.coalesce(F.col("deleted"), F.lit(False)))
-    return joined.select(
-        *[
-            F.col(c)
-            if c == spec.key
-            else F.when(F.col(f"_p_{c}").isNotNull(), F.col(f"_p_{c}.value")).otherwise(F.col(c)).cast(t).alias(c)
-            for c, t in spec.columns
-        ]
+    stored = (
+        table.select(*spec.column_names)
+        .join(summary.select(spec.key, "_deleted", *patch_cols), spec.key, "left")
+        .where(~F.coalesce(F.col("_deleted"), F.lit(False)))
+        .drop("_deleted")
     )
+    rows = stored.unionByName(inserted)
+
+    def patched(c: str, t: T.DataType) -> Column:
+        applies = F.col(f"_s_{c}") > F.coalesce(F.col("_origin_seq"), F.lit(-1))
+        return F.when(applies, F.col(f"_p_{c}.value")).otherwise(F.col(c)).cast(t).alias(c)
+
+    return rows.select(*[F.col(c) if c == spec.key else patched(c, t) for c, t in spec.columns])
 
 
 def changes_for(parsed: DataFrame, spec: TableSpec, ops: tuple[str, ...] | None = None) -> DataFrame:
