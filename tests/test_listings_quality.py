@@ -146,3 +146,31 @@ def test_format_for_export(spark, wh):
     }
     with pytest.raises(ValueError):
         X.format_for_export(wh.fact_sales, {"line_total": "euro"})
+
+
+SEARCH_TERMS = [
+    {"product_name": "%"},
+    {"product_name": "a_a"},
+    {"product_name": " CAFÉ "},
+    {"brand": "voltra", "product_name": "e"},
+    {"subcategory_id": "sub-00"},
+    {"product_id": "0000000001"},
+    {"product_name": "[a"},
+    {"brand": ""},
+]
+
+
+@pytest.mark.parametrize("terms", SEARCH_TERMS, ids=[str(t) for t in SEARCH_TERMS])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_search_terms_match_sql(spark, request, folder, terms):
+    path = request.getfixturevalue(folder)
+    conds = []
+    for column, term in terms.items():
+        term = term.strip()
+        if term:
+            escaped = term.replace("'", "''")
+            conds.append(f"{column} IS NOT NULL AND lower({column}) LIKE lower('%{escaped}%')")
+    sql = "SELECT product_id, product_name, brand, subcategory_id FROM dim_product" + (
+        " WHERE " + " AND ".join(conds) if conds else ""
+    )
+    assert_matches_sql(L.search_products(Warehouse.load(spark, path), **terms), sql, path)
