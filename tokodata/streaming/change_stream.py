@@ -5,7 +5,8 @@ stored rows. So each micro-batch re-derives just the keys it touches: all
 received changes of those keys (earlier batches included, so a late change
 with a small seq is slotted into place) are applied to those keys' stored
 rows with the batch engine, and the results are committed as a new version of
-those keys. Readers take, per change, its outcome from the newest version, and
+those keys. Received changes are kept parsed and partitioned by key bucket, so
+the history a batch reads back is limited to the buckets of its keys. Readers take, per change, its outcome from the newest version, and
 per key, its rows from the newest version that touched it; untouched keys keep
 their stored rows. Batches commit atomically and a restart re-runs the
 unfinished batch, so no change is applied twice.
@@ -25,23 +26,39 @@ from tokodata.sources.warehouse import read_table
 from tokodata.streaming.batches import BatchStore
 from tokodata.streaming.sources import stream_table
 
-_RAW_SCHEMA = ", ".join(f"{c} {t.simpleString()}" for c, t in CHANGE_LOG.columns)
 _OUTCOME_SCHEMA = "seq bigint, entity string, op string, key string, status int"
 
 
+# Received changes are stored parsed and partitioned by a hash bucket of (entity, key), so a
+# micro-batch reads back only the buckets of the keys it touches.
+KEY_BUCKETS = 64
+NO_KEY_BUCKET = -1
+
+
+def _key_bucket() -> F.Column:
+    return F.when(
+        F.col("key").isNotNull(), F.pmod(F.xxhash64("entity", "key"), F.lit(KEY_BUCKETS)).cast("int")
+    ).otherwise(F.lit(NO_KEY_BUCKET))
+
+
 def _apply_batch(store: BatchStore, tables: dict[str, DataFrame]):
     spark = store.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = store.attempt()
-        store.write(batch.select(*CHANGE_LOG.column_names), "received", batch_id, attempt)
-        earlier = store.read("received", _RAW_SCHEMA).drop("batch_id")
-        this_batch = spark.read.parquet(store.location("received", batch_id, attempt))
-        history = parse_changes(earlier.unionByName(this_batch).dropDuplicates(["seq"]))
-        fresh = parse_changes(this_batch)
+        parsed = parse_changes(batch.select(*CHANGE_LOG.column_names)).withColumn("kb", _key_bucket())
+        store.write(parsed, "received", batch_id, attempt, partition_by=["kb"])
+        fresh = spark.read.parquet(store.location("received", batch_id, attempt))
+        buckets = [r.kb for r in fresh.where(F.col("kb") != NO_KEY_BUCKET).select("kb").distinct().collect()]
+        earlier = store.read("received", fresh.schema).where(F.col("kb").isin(buckets)).drop("batch_id")
+        history = earlier.unionByName(fresh.where(F.col("kb").isin(buckets))).dropDuplicates(["seq"])
 
         touched = fresh.where(F.col("key").isNotNull()).select("entity", "key").distinct()
-        replay = history.join(touched, ["entity", "key"], "left_semi").unionByName(fresh.where(F.col("key").isNull()))
+        replay = (
+            history.join(touched, ["entity", "key"], "left_semi")
+            .unionByName(fresh.where(F.col("key").isNull()))
+            .drop("kb")
+        )
         stored = {
             spec.name: tables[spec.name].join(
                 touched.where(F.col("entity") == F.lit(spec.entity)).select(F.col("key").alias(spec.key)),
