@@ -82,3 +82,11 @@ def test_nightly_refresh_writes_every_output(spark, sf001, tmp_path):
     assert summary[("feed", "outcomes")] == read_back(spark, f"{sf001}/sales_feed.parquet").count()
     assert summary[("dashboard", "panels")] > 0
     assert summary[("snapshot", "fact_sales")] > 0
+
+
+def test_dashboard_on_a_written_year_slice_is_the_same(spark, sf001, tmp_path):
+    wh = Warehouse.load(spark, sf001)
+    plain = DB.dashboard(wh, year=2023)
+    sliced = DB.dashboard(wh, year=2023, slice_dir=str(tmp_path / "slice"))
+    for name, df in plain.items():
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, sliced[name].collect()), key=str), name

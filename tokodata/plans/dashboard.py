@@ -31,6 +31,23 @@ def resolve_year(wh: Warehouse, year):
     return row["year"] if row is not None else None
 
 
+FACTS = ("fact_sales", "fact_shipment", "fact_rating")
+
+
+def year_slice(spark: SparkSession, wh: Warehouse, year: int, target: str) -> Warehouse:
+    """The warehouse with each fact cut to the lines of that year's orders, written once under target.
+
+    Facts are not stored by order date, so every panel would otherwise scan
+    each fact in full; the slice is written as one semi-join per fact and the
+    panels then read only the year's rows.
+    """
+    year_orders = reports.orders(wh, year).select("order_id")
+    written = write_concurrently(
+        {name: (wh.table(name).join(year_orders, "order_id", "left_semi"), f"{target}/{name}") for name in FACTS}
+    )
+    return wh.replace(**{name: read_back(spark, loc) for name, loc in written.items()})
+
+
 def dashboard(
     wh: Warehouse,
     year=LATEST,
@@ -39,9 +56,16 @@ def dashboard(
     n_brands=10,
     n_customers=10,
     n_employees=10,
+    slice_dir: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The nine dashboard panels for one period."""
+    """The nine dashboard panels for one period.
+
+    With `slice_dir`, the year's fact rows are first written there and all
+    panels read that slice (worth it when a year is a small part of the facts).
+    """
     y = resolve_year(wh, year)
+    if slice_dir is not None and y is not None:
+        wh = year_slice(wh.table("dim_order").sparkSession, wh, y, slice_dir)
     return {
         "kpis": reports.sales_kpis(wh, y),
         "monthly_trend": reports.monthly_sales_trend(wh, y, quarter),
@@ -99,7 +123,7 @@ def nightly_refresh(spark: SparkSession, path: str, target: str) -> DataFrame:
     for name in ("dim_product", "dim_customer", "dim_employee", "fact_sales"):
         written.append(("snapshot", name, applied.snapshots[name] if name != "fact_sales" else ingested["fact_sales"]))
 
-    panels = export_json(stacked(dashboard(refreshed)), f"{target}/dashboard")
+    panels = export_json(stacked(dashboard(refreshed, slice_dir=f"{target}/dashboard_slice")), f"{target}/dashboard")
     written.append(("dashboard", "panels", panels))
 
     counts = [
