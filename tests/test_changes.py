@@ -11,6 +11,7 @@ from tokodata.schema import DIM_PRODUCT, WRITABLE_TABLES
 from tokodata.sources.files import read_back
 from tokodata.sources.warehouse import read_change_log, read_table
 
+# A made-up change log; seq 11 is a body cut off on purpose, seq 12 an unknown op.
 PRODUCT_LOG = [
     (1, "product", "insert", None, '{"product_id":"P6","product_name":"Lamp","brand":null,"subcategory_id":"B1"}'),
     (2, "product", "insert", None, '{"product_id":"P6","product_name":"Copy","brand":"Z","subcategory_id":"B2"}'),
