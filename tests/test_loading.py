@@ -61,3 +61,26 @@ def test_value_that_cannot_take_its_type_fails(spark, sf0001, tmp_path):
     with pytest.raises(PySparkException):
         load_report(spark, folder).collect()
     assert read_table(spark, folder, FACT_SALES).schema == FACT_SALES.schema
+
+
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+@pytest.mark.parametrize("fmt,options", [("json", {}), ("csv", {"header": "true"})])
+def test_other_formats_give_the_same_reports(spark, sf0001, tmp_path, fmt, options):
+    from tokodata.plans import reports as R
+    from tokodata.schema import WAREHOUSE_TABLES
+    from tokodata.sources.warehouse import Warehouse
+
+    folder = str(tmp_path / fmt)
+    for spec in WAREHOUSE_TABLES:
+        df = read_table(spark, sf0001, spec)
+        write_options = {**options, **(KEEP_SPACES if fmt == "csv" else {})}
+        df.write.format(fmt).options(**write_options).save(f"{folder}/{spec.name}.{fmt}")
+    typed = Warehouse.load(spark, folder, fmt, options)
+    assert typed.fact_sales.schema == FACT_SALES.schema
+    parquet = Warehouse.load(spark, sf0001)
+    for report in (R.sales_kpis, R.monthly_sales_trend, R.courier_lead_time, R.top_customers_by_year):
+        assert sorted(map(tuple, report(typed).collect()), key=str) == sorted(
+            map(tuple, report(parquet).collect()), key=str
+        ), report.__name__

@@ -64,7 +64,9 @@ def table_locations(root: str, spec: TableSpec, fmt: str = "parquet") -> list[st
     return [loc for n in names for loc in (f"{base}/{n}.{fmt}", f"{base}/{n}")]
 
 
-def locate_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> tuple[str, DataFrame]:
+def locate_table(
+    spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet", options: dict | None = None
+) -> tuple[str, DataFrame]:
     """The first existing location of a table and its DataFrame with stored types.
 
     Works on any file system Spark reads: existence is checked by Spark's own
@@ -72,21 +74,25 @@ def locate_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "pa
     """
     for loc in table_locations(root, spec, fmt):
         try:
-            return loc, spark.read.format(fmt).load(loc)
+            return loc, spark.read.format(fmt).options(**(options or {})).load(loc)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     raise MissingTableError(f"no table {spec.name} under {root}")
 
 
-def read_raw(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+def read_raw(
+    spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
     """The table under root by its name (or its legacy name), with its stored types."""
-    return locate_table(spark, root, spec, fmt)[1]
+    return locate_table(spark, root, spec, fmt, options)[1]
 
 
-def read_table(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
-    """Read one table under root and conform it to its spec."""
-    return conform(read_raw(spark, root, spec, fmt), spec)
+def read_table(
+    spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Read one table under root and conform it to its spec (reader `options`, e.g. a CSV header)."""
+    return conform(read_raw(spark, root, spec, fmt, options), spec)
 
 
 def read_change_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -144,8 +150,8 @@ class Warehouse:
         raise AttributeError(name)
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> Warehouse:
-        return cls({spec.name: partial(read_table, spark, root, spec, fmt) for spec in WAREHOUSE_TABLES})
+    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None) -> Warehouse:
+        return cls({spec.name: partial(read_table, spark, root, spec, fmt, options) for spec in WAREHOUSE_TABLES})
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> Warehouse:
