@@ -147,3 +147,19 @@ def test_prefix_scan_property(spark):
     for width in (1, 3, 50, 100000):
         got = {(r.key, r.seq): r.prior for r in last_event_before(df, ["key"], "seq", "ev", width).collect()}
         assert got == expected, width
+
+
+def test_negative_and_zero_seqs(spark, tmp_path):
+    """Seqs are only an order; patches with seq 0 or below apply like any other."""
+    log = [
+        (-5, "product", "update", "P1", '{"brand":"Neg"}'),
+        (0, "product", "update", "P2", '{"brand":"Zero"}'),
+        (-3, "product", "insert", None, '{"product_id":"P9","product_name":"N","brand":"b","subcategory_id":"B1"}'),
+        (-2, "product", "update", "P9", '{"brand":"c"}'),
+    ]
+    wh = small_warehouse(spark)
+    applied = M.apply_change_log(
+        spark, _log(spark, log), {"dim_product": wh.dim_product}, str(tmp_path / "run"), specs=(DIM_PRODUCT,)
+    )
+    rows = {r.product_id: r.brand for r in read_back(spark, applied.snapshots["dim_product"]).collect()}
+    assert rows["P1"] == "Neg" and rows["P2"] == "Zero" and rows["P9"] == "c"

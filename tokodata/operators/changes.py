@@ -58,11 +58,11 @@ def normalized_op(op: Column) -> Column:
     return F.lower(F.trim(op))
 
 
-def _by_entity(per_spec) -> Column:
-    """CASE entity WHEN 'product' THEN per_spec(product spec) ... END."""
+def _by_entity(per_spec, specs=None) -> Column:
+    """CASE entity WHEN 'product' THEN per_spec(product spec) ... END, over the given table specs."""
     expr = None
-    for entity, spec in ENTITY_TABLES.items():
-        cond = F.col("entity") == F.lit(entity)
+    for spec in specs if specs is not None else ENTITY_TABLES.values():
+        cond = F.col("entity") == F.lit(spec.entity)
         expr = F.when(cond, per_spec(spec)) if expr is None else expr.when(cond, per_spec(spec))
     return expr
 
@@ -182,14 +182,6 @@ def last_event_before(df: DataFrame, keys: list[str], order: str, event: str, bu
 # ---------------------------------------------------------------- classification and statuses
 
 
-def _per_entity(specs: list[TableSpec], per_spec) -> Column:
-    expr = None
-    for spec in specs:
-        cond = F.col("entity") == F.lit(spec.entity)
-        expr = F.when(cond, per_spec(spec)) if expr is None else expr.when(cond, per_spec(spec))
-    return expr
-
-
 def classify_many(
     changes: DataFrame, tables: dict[str, DataFrame], specs: list[TableSpec], bucket: int = SEQ_BUCKET
 ) -> DataFrame:
@@ -204,11 +196,11 @@ def classify_many(
     specs = list(specs)
     op, key = F.col("op"), F.col("key")
     changes = changes.where(F.col("entity").isin(*[s.entity for s in specs]))
-    required_ok = _per_entity(
-        specs, lambda s: F.size(F.array_except(F.array(*[F.lit(c) for c in s.column_names]), F.col("present"))) == 0
+    required_ok = _by_entity(
+        lambda s: F.size(F.array_except(F.array(*[F.lit(c) for c in s.column_names]), F.col("present"))) == 0, specs
     )
-    fields = _per_entity(specs, lambda s: F.filter(F.col("present"), lambda c: c != F.lit(s.key)))
-    typed_ok = _per_entity(specs, lambda s: _values_ok(s, F.col("present")) if s is FACT_SALES else F.lit(True))
+    fields = _by_entity(lambda s: F.filter(F.col("present"), lambda c: c != F.lit(s.key)), specs)
+    typed_ok = _by_entity(lambda s: _values_ok(s, F.col("present")) if s is FACT_SALES else F.lit(True), specs)
     valid = F.coalesce(F.col("valid"), F.lit(False))
 
     staged = changes.select(
@@ -321,15 +313,8 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
     rows = stored.unionByName(inserted)
 
     def patched(c: str, t: T.DataType) -> Column:
-        applies = F.col(f"_s_{c}") > F.coalesce(F.col("_origin_seq"), F.lit(-1))
+        last_patch, origin = F.col(f"_s_{c}"), F.col("_origin_seq")
+        applies = last_patch.isNotNull() & (origin.isNull() | (last_patch > origin))
         return F.when(applies, F.col(f"_p_{c}.value")).otherwise(F.col(c)).cast(t).alias(c)
 
     return rows.select(*[F.col(c) if c == spec.key else patched(c, t) for c, t in spec.columns])
-
-
-def changes_for(parsed: DataFrame, spec: TableSpec, ops: tuple[str, ...] | None = None) -> DataFrame:
-    """Parsed changes of one entity, optionally of some ops only."""
-    df = parsed.where(F.col("entity") == F.lit(spec.entity))
-    if ops is not None:
-        df = df.where(F.col("op").isin(*ops))
-    return df
