@@ -28,20 +28,38 @@ from tokodata.streaming.batches import BatchStore
 from tokodata.streaming.sources import stream_table
 
 
+# Candidates are partitioned by a hash bucket of sale_id, so a micro-batch reads back only the
+# buckets of the sale ids it brings.
+SALE_BUCKETS = 64
+
+
+def _sale_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("sale_id"), F.lit(SALE_BUCKETS)).cast("int")
+
+
 def _ingest_batch(store: BatchStore, fact_sales: DataFrame):
+    spark = store.spark
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = store.attempt()
         checked = failed_fields(normalize_sales_feed(batch)).persist()
         raw_failed = batch.join(checked.where(F.size("failed") > 0).select("feed_id", "failed"), "feed_id")
         store.write(raw_failed, "quarantine", batch_id, attempt)
-        good = checked.where(F.size("failed") == 0).drop("failed")
-        store.write(good, "candidates", batch_id, attempt)
+        good = checked.where(F.size("failed") == 0).drop("failed").withColumn("kb", _sale_bucket())
+        store.write(good, "candidates", batch_id, attempt, partition_by=["kb"])
+        fresh = spark.read.parquet(store.location("candidates", batch_id, attempt))
         # Lines accepted as of this batch: the earliest feed row of a sale id not stored before.
-        ids = good.select("sale_id").distinct()
-        earlier = _candidates(store).join(ids, "sale_id", "left_semi").drop("batch_id")
-        first = earlier.unionByName(good).groupBy("sale_id").agg(F.min("feed_id").alias("_first"))
+        buckets = [r.kb for r in fresh.select("kb").distinct().collect()]
+        earlier = store.read("candidates", fresh.schema).where(F.col("kb").isin(buckets)).drop("batch_id")
+        ids = fresh.select("sale_id").distinct()
+        first = (
+            earlier.join(ids, "sale_id", "left_semi")
+            .unionByName(fresh)
+            .groupBy("sale_id")
+            .agg(F.min("feed_id").alias("_first"))
+        )
         accepted = (
-            good.join(first, "sale_id")
+            fresh.join(first, "sale_id")
             .where(F.col("feed_id") == F.col("_first"))
             .join(fact_sales.select("sale_id"), "sale_id", "left_anti")
         )
@@ -75,10 +93,12 @@ def start_feed_ingest(
 
 
 def _candidates(store: BatchStore) -> DataFrame:
-    schema = "feed_id bigint, received_at timestamp_ntz, " + ", ".join(
-        f"{c} {t.simpleString()}" for c, t in FACT_SALES.columns
+    schema = (
+        "feed_id bigint, received_at timestamp_ntz, "
+        + ", ".join(f"{c} {t.simpleString()}" for c, t in FACT_SALES.columns)
+        + ", kb int"
     )
-    return store.read("candidates", schema)
+    return store.read("candidates", schema).drop("kb")
 
 
 def ingested_outcomes(spark: SparkSession, output: str, fact_sales: DataFrame) -> DataFrame:
