@@ -84,3 +84,18 @@ def test_other_formats_give_the_same_reports(spark, sf0001, tmp_path, fmt, optio
         assert sorted(map(tuple, report(typed).collect()), key=str) == sorted(
             map(tuple, report(parquet).collect()), key=str
         ), report.__name__
+
+
+def test_jdbc_source_reads_nothing_until_a_table_is_used(spark):
+    from tokodata.sources.warehouse import Warehouse
+
+    # A made-up address: no database is contacted unless a table is used.
+    wh = Warehouse.from_jdbc(
+        spark,
+        "jdbc:unreachable://shop-db/warehouse",
+        {"user": "reader", "password": "not-a-real-secret"},
+        partitioning={"fact_sales": {"column": "quantity", "lowerBound": 1, "upperBound": 10, "numPartitions": 4}},
+    )
+    assert set(Warehouse.TABLES) == set(wh._loaders)
+    with pytest.raises(Exception, match="(?i)driver"):
+        wh.fact_sales.schema
