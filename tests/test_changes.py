@@ -163,3 +163,69 @@ def test_negative_and_zero_seqs(spark, tmp_path):
     )
     rows = {r.product_id: r.brand for r in read_back(spark, applied.snapshots["dim_product"]).collect()}
     assert rows["P1"] == "Neg" and rows["P2"] == "Zero" and rows["P9"] == "c"
+
+
+def _random_log(seed: int, n: int = 300):
+    """A made-up, collision-dense change log: few keys, every op, broken bodies, bad sale values."""
+    import json
+    import random
+
+    rng = random.Random(seed)
+    products = ["P1", "P2", "P3", "P9", "PX", None]
+    sales = ["D1", "D2", "D3", "D8", "DX", None]
+    rows = []
+    for i, seq in enumerate(rng.sample(range(-200, 2000), n)):
+        entity = rng.choice(["product", "sale", "product", "sale", "gift"])
+        op = rng.choice(["insert", "update", "delete", " Insert ", "UPDATE", "merge"])
+        keys = products if entity != "sale" else sales
+        key = rng.choice(keys)
+        if entity == "sale":
+            body = {
+                "sale_id": key,
+                "product_id": rng.choice(["P1", "P2", None]),
+                "customer_id": "C1",
+                "order_id": rng.choice(["O1", "O3"]),
+                "quantity": rng.choice([1, 2, "3", 2.0, 2.5, "x", None]),
+                "unit_price": rng.choice([10, "12.345", 1e3, "abc", None]),
+                "line_total": rng.choice([10.005, "20", None]),
+                "sale_date": rng.choice(["2024-01-05", "2024-02-30", "05/01/2024", None]),
+                "sale_status": rng.choice(["Pending", "Completed", "", None]),
+            }
+        else:
+            body = {"product_id": key, "product_name": f"N{i}", "brand": rng.choice(["A", None, ""]), "subcategory_id": "B1"}
+        for field in list(body):
+            if rng.random() < 0.15:
+                del body[field]
+        text = json.dumps(body)
+        shape = rng.random()
+        if shape < 0.05:
+            text = text[: len(text) // 2]
+        elif shape < 0.08:
+            text = None
+        rows.append((seq, entity, op, key if "nsert" not in op else None, text))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_dense_logs_equal_serial_model(spark, tmp_path, seed):
+    from tokodata.schema import FACT_SALES
+
+    wh = small_warehouse(spark)
+    log_rows = _random_log(seed)
+    tables = {s.name: ROWS[s.name] for s in (DIM_PRODUCT, FACT_SALES)}
+    changes = [dict(zip(["seq", "entity", "op", "key", "body"], r)) for r in log_rows]
+    expected_outcomes, expected_tables = serial_apply(tables, changes, entities={"product", "sale", "gift"})
+    applied = M.apply_change_log(
+        spark,
+        _log(spark, log_rows),
+        {"dim_product": wh.dim_product, "fact_sales": wh.fact_sales},
+        str(tmp_path / "run"),
+        specs=(DIM_PRODUCT, FACT_SALES),
+        bucket=5,
+    )
+    got = {r.seq: (r.entity, r.op, r.key, r.status) for r in read_back(spark, applied.outcomes).collect()}
+    expected = {s: v for s, v in expected_outcomes.items() if v[0] in ("product", "sale")}
+    assert got == expected
+    for spec in (DIM_PRODUCT, FACT_SALES):
+        got_rows = Counter(tuple(r) for r in read_back(spark, applied.snapshots[spec.name]).collect())
+        assert got_rows == Counter(expected_tables[spec.name]), spec.name
