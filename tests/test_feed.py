@@ -57,3 +57,12 @@ def test_ingest_matches_sql(spark, request, folder, tmp_path):
     before = read_table(spark, path, FACT_SALES).count()
     assert read_back(spark, paths["fact_sales"]).count() == before + inserted
     assert read_back(spark, paths["quarantine"]).count() == sum(1 for r in got if r[2] == 400)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_repeated_quarantine_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = assert_matches_sql(
+        FD.repeated_quarantine(FD.normalize_sales_feed(read_sales_feed(spark, path))), FD.REPEATED_QUARANTINE_SQL, path
+    )
+    assert all(r[1] >= 2 for r in got)

@@ -85,6 +85,24 @@ def feed_outcomes(checked: DataFrame, fact_sales: DataFrame) -> DataFrame:
     return decided.unionByName(rejected)
 
 
+def repeated_quarantine(normalized: DataFrame) -> DataFrame:
+    """Sale ids (as sent, null included) whose feed rows were quarantined two or more times.
+
+    For follow-up with the shop: a form that keeps failing. One row per sale id
+    with the number of quarantined rows and the first and last feed_id.
+    """
+    failed = failed_fields(normalized).where(F.size("failed") > 0)
+    return (
+        failed.groupBy("sale_id")
+        .agg(
+            F.count("*").alias("quarantined_rows"),
+            F.min("feed_id").alias("first_feed_id"),
+            F.max("feed_id").alias("last_feed_id"),
+        )
+        .where(F.col("quarantined_rows") >= 2)
+    )
+
+
 def accepted_lines(outcomes: DataFrame) -> DataFrame:
     """fact_sales rows of the inserted feed rows, status trimmed."""
     return outcomes.where(F.col("status") == INSERTED).select(
@@ -163,6 +181,15 @@ SELECT s.feed_id, s.sale_id, 400 FROM sales_feed s WHERE s.feed_id IN (SELECT fe
 """
 
 
+REPEATED_QUARANTINE_SQL = f"""
+WITH q AS ({QUARANTINE_SALES_FEED_SQL})
+SELECT s.sale_id, CAST(count(*) AS BIGINT) AS quarantined_rows, min(s.feed_id) AS first_feed_id,
+       max(s.feed_id) AS last_feed_id
+FROM sales_feed s JOIN q ON s.feed_id = q.feed_id
+GROUP BY s.sale_id HAVING count(*) >= 2
+"""
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -184,3 +211,7 @@ def run_ingest_sales_feed(spark: SparkSession, path: str) -> DataFrame:
     target = new_run_dir(spark, "feed-ingest")
     paths = ingest(spark, read_sales_feed(spark, path), read_table(spark, path, FACT_SALES), target)
     return read_back(spark, paths["outcomes"]).select("feed_id", "sale_id", F.col("status").cast("int").alias("status"))
+
+
+def run_repeated_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return repeated_quarantine(normalize_sales_feed(read_sales_feed(spark, path)))
