@@ -35,7 +35,7 @@ ENCODED = StructType([StructField("ids", ArrayType(IntegerType())), StructField(
 
 #: The vocabulary's words: contractions, letters, single digits, other signs; white space is dropped.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{spaces}{letters}{numbers}]+"
-_SPACES = r"\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 ANY_WORDS = regex.compile(_WORDS.format(letters=r"\p{L}", numbers=r"\p{N}", spaces=_SPACES))
 #: The same for texts without characters beyond Latin script, where plain ranges do.
 LATIN_WORDS = re.compile(_WORDS.format(letters="A-Za-zªµºÀ-ÖØ-öø-ɏ", numbers="0-9²³¹¼½¾", spaces=r"\t-\r \x85\xa0"))
