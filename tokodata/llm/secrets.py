@@ -102,6 +102,25 @@ def find_secrets(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RU
     return append_columns(df, text, FOUND, lambda texts: [find_in_texts(texts, rules, dfa)])
 
 
+def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Put `mark` in place of each secret in the column `text`; secrets that overlap become one mark. Nulls stay."""
+    dfa = compile_rules()
+
+    def redact(texts: pa.Array) -> list[pa.Array]:
+        out = texts.to_pylist()
+        for k, spans in enumerate(find_in_texts(texts, RULES, dfa).to_pylist()):
+            parts, done = [], 0
+            for span in spans:
+                if span["start"] >= done:
+                    parts += [out[k][done : span["start"]], mark]
+                done = max(done, span["end"])
+            if spans:
+                out[k] = "".join([*parts, out[k][done:]])
+        return [pa.array(out, pa.string())]
+
+    return append_columns(df, text, StructType([StructField(text, StringType())]), redact).select(df.columns)
+
+
 def _joined(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

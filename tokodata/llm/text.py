@@ -25,6 +25,22 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
+class RangeHashes:
+    """Hashes of any ranges of a sequence of 64-bit values, each in constant time; equal ranges have equal hashes."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        power, self.inverse = powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * power[: len(values)], out=self.sums[1:])
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> RangeHashes:
+        return cls(_CODES[data])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
 @dataclass
 class Words:
     """The words of some documents: where each starts and ends in `data`, its hash, and each document's first word."""
@@ -34,8 +50,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray  # one entry per document and the total at the end
-    sums: np.ndarray
-    inverse: np.ndarray
+    ranges: RangeHashes
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -45,8 +60,7 @@ class Words:
 
     def prefix_hashes(self, n: int) -> np.ndarray:
         """Hash of each word's first n bytes."""
-        ends = np.minimum(self.starts + n, self.ends)
-        return mix((self.sums[ends] - self.sums[self.starts]) * self.inverse[self.starts])
+        return self.ranges.between(self.starts, np.minimum(self.starts + n, self.ends))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,11 +116,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     starts[cuts] = True
     ends[cuts] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    power, inverse = powers(n + 1)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * power[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), total, inverse)
+    ranges = RangeHashes.of_bytes(data)
+    return Words(data, starts, ends, ranges.between(starts, ends), np.searchsorted(starts, offsets), ranges)
 
 
 def characters_before(data: np.ndarray) -> np.ndarray:
