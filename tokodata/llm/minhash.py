@@ -3,10 +3,11 @@
 A document is the set of its distinct runs of five words. One hash function
 deals the set's members into bins; each bin keeps its least hash, and empty bins
 borrow from full ones (optimal densification). Documents that agree on a band of
-bins share a bucket. Within a bucket, a finer sketch tells how alike two
-documents are: those clearly alike are tied together by a star or tree of edges,
-never by all pairs, and only pairs near the limit are listed one by one. Every
-edge is then confirmed on the full sets, and links are joined into groups.
+bins share a bucket. Within a bucket, the documents' least hashes (all of them,
+for most documents) tell which are alike, and a star or tree of edges ties those
+together, never all pairs; only where a long document's least hashes leave a
+doubt, its pairs are listed one by one. Every edge is then confirmed on the full
+sets, and links are joined into groups.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SHINGLE = 5  # words
 SIMILARITY = 85  # percent of the union that two linked documents share
 BINS = 64
 ROWS = 4  # bins in a band
-FINE_BINS = 512
-SURE, DOUBTFUL = 0.90, 0.785  # estimates: above the first, surely linked; below the second, surely not
+LEAST_HASHES = 512
+DOUBT = 0.06  # four standard errors of a similarity estimated from so many hashes
 SKETCHED = StructType(
     [
         StructField("n_shingles", LongType()),
@@ -86,13 +87,9 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return keys
 
 
-def fine_sketch(shingles: np.ndarray) -> bytes:
-    """One byte for each of FINE_BINS bins: 0 if empty, else part of the bin's least hash."""
-    bins = (shingles >> np.uint64(55)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bins, prepend=-1))
-    out = np.zeros(FINE_BINS, dtype=np.uint8)
-    out[bins[first]] = mix(shingles[first]) % np.uint64(255) + np.uint64(1)
-    return out.tobytes()
+def least_hashes(shingles: np.ndarray) -> bytes:
+    """The first 32 bits of the set's least hashes, at most LEAST_HASHES."""
+    return (shingles[:LEAST_HASHES] >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
 def sketch_texts(texts: pa.Array) -> list[pa.Array]:
@@ -101,42 +98,55 @@ def sketch_texts(texts: pa.Array) -> list[pa.Array]:
         for shingles in shingle_sets(data, offsets):
             if len(shingles):
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                rows.append((len(shingles), digest, band_keys(signature(shingles)).view(np.int64), fine_sketch(shingles)))
+                rows.append((len(shingles), digest, band_keys(signature(shingles)).view(np.int64), least_hashes(shingles)))
             else:
                 rows.append((0, None, None, None))
     kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
     return [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds, strict=True)]
 
 
-def likely_links(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Edges between the documents of one bucket that may be links and are enough to tell its groups.
+def likely_links(sketches: list[np.ndarray], limit: float) -> list[tuple[int, int]]:
+    """Edges between the documents of one bucket that are enough to tell its groups.
 
-    Documents whose estimate is sure are joined by a tree; other pairs that may
-    reach the limit are listed only between different trees.
+    Documents that are alike for sure are joined by a tree. Pairs in doubt are
+    all listed, unless a tree already joins them.
     """
-    root = np.arange(len(ids))
-    full = sketches != 0
+    sizes = np.array([len(x) for x in sketches])
+    begin, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    values = np.concatenate(sketches)
+    names = np.unique(values, return_inverse=True)[1]
+    # beyond its last hash, nothing is known of a longer set
+    known = np.where(sizes < LEAST_HASHES, np.iinfo(np.uint32).max, values[begin + sizes - 1])
+    root, mine = np.arange(len(sizes)), np.zeros(names.max() + 1, dtype=bool)
     edges, doubtful = [], []
-    for i in range(len(ids) - 1):
-        same = ((sketches[i + 1 :] == sketches[i]) & full[i]).sum(axis=1)
-        alike = same / np.maximum((full[i + 1 :] | full[i]).sum(axis=1), 1)
-        for j in np.flatnonzero((alike >= SURE) & (root[i + 1 :] != root[i])) + i + 1:
+    for i, own in enumerate(sketches[:-1]):
+        at = begin[i + 1]
+        mine[names[begin[i] : at]] = True
+        upto = np.minimum(known[i], known[i + 1 :])
+        seen = values[at:] <= upto[owner[at:] - i - 1]
+        both = np.add.reduceat(mine[names[at:]] & seen, begin[i + 1 :] - at, dtype=np.int64)
+        either = np.add.reduceat(seen, begin[i + 1 :] - at, dtype=np.int64) + np.searchsorted(own, upto, side="right") - both
+        mine[names[begin[i] : at]] = False
+        alike = both / np.maximum(either, 1)
+        doubt = np.where(upto == np.iinfo(np.uint32).max, 0, DOUBT)
+        for j in np.flatnonzero(alike >= limit - doubt) + i + 1:
             if root[j] != root[i]:
-                edges.append((i, int(j)))
-                root[root == root[j]] = root[i]
-        doubtful += [(i, int(j)) for j in np.flatnonzero((alike >= DOUBTFUL) & (alike < SURE)) + i + 1 if root[j] != root[i]]
-    edges += [(i, j) for i, j in doubtful if root[i] != root[j]]
-    return [(int(ids[i]), int(ids[j])) for i, j in edges]
+                if alike[j - i - 1] >= limit + doubt[j - i - 1]:
+                    edges.append((i, int(j)))
+                    root[root == root[j]] = root[i]
+                else:
+                    doubtful.append((i, int(j)))
+    return edges + [(i, j) for i, j in doubtful if root[i] != root[j]]
 
 
-def _edges_of_buckets(members: DataFrame) -> DataFrame:
+def _edges_of_buckets(members: DataFrame, percent: int) -> DataFrame:
     """members: key, doc_id, sketch. Compares the documents of each key."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, FINE_BINS)
-        edges = likely_links(table["doc_id"].to_numpy(), sketches)
-        return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
+        edges = likely_links([np.frombuffer(x, dtype=np.uint32) for x in table["sketch"].to_pylist()], percent / 100 - 1e-9)
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"a": ids[[a for a, _ in edges]], "b": ids[[b for _, b in edges]]} if edges else {"a": ids[:0], "b": ids[:0]})
 
     return members.groupBy("key").applyInArrow(run, "a long, b long").distinct()
 
@@ -158,7 +168,8 @@ def _confirm(edges: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     involved = edges.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(involved, "doc_id", "left_semi")
+    # the ids grow with the documents, so that one plan, a merge join, serves every size
+    texts = docs.join(involved.hint("merge"), "doc_id", "left_semi")
     sets = append_columns(texts, "text", StructType([StructField("members", BinaryType())]), to_sets, sliced=True)
     one = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("one"))
     other = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("other"))
@@ -183,7 +194,7 @@ def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARI
     banded = distinct.select("doc_id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = banded.join(shared, "key").join(distinct.select("doc_id", "sketch"), "doc_id")
-    edges = spark.read.schema("a long, b long").parquet(write_table(_edges_of_buckets(members), f"{run_dir}/edges"))
+    edges = spark.read.schema("a long, b long").parquet(write_table(_edges_of_buckets(members, percent), f"{run_dir}/edges"))
     groups = connected_components(_confirm(edges, docs, percent), run_dir + "/groups")
     named = first.join(groups, first["first_id"] == groups["node"], "left").select(
         "set_digest", F.coalesce("component", "first_id").alias("group_id")
