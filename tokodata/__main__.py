@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tokodata.plans import approx, dashboard, exports, feed, listings, maintenance, quality, reports
-from tokodata.session import build_session
+from tokodata.session import CLUSTER, build_session
 from tokodata.streaming import change_stream, feed_stream, live_kpis
 
 MODULES = (reports, listings, quality, exports, maintenance, feed, approx, dashboard, live_kpis, feed_stream, change_stream)
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
+    parser.add_argument("--cluster", action="store_true", help="apply the settings meant for a large cluster")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing table folder; see 'list'")
 
     active = SparkSession.getActiveSession()
-    spark = active or build_session(args.master or "local[*]")
+    spark = active or build_session(args.master, extra=CLUSTER if args.cluster else None)
     result = available[args.job](spark, args.tables)
     if args.out:
         result.write.format(args.format).mode("errorifexists").save(args.out)

@@ -19,11 +19,13 @@ INTEGER_PREFIX = r"^\s*([+-]?\d+)"
 # Leading white space, then sign, digits, optional fraction, optional exponent.
 DECIMAL_PREFIX = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-US_DATE = r"^\d{2}/\d{2}/\d{4}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 # 'EEE, dd MMM yyyy HH:mm:ss GMT'; the day-month-year part is captured.
-HTTP_DATE = r"^[A-Za-z]{3}, (\d{2} [A-Za-z]{3} \d{4}) \d{2}:\d{2}:\d{2} GMT$"
+HTTP_DATE = (
+    r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{2} [A-Za-z]{3} \d{4}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d GMT\z"
+)
 
 
 def _prefix(text: Column, pattern: str) -> Column:

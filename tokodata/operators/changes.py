@@ -67,6 +67,12 @@ def _by_entity(per_spec, specs=None) -> Column:
     return expr
 
 
+# Braces around nothing or a first double-quoted key, with JSON's own white space outside.
+OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{[ \t\r\n]*[\"}].*\}[ \t\r\n]*\z|^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
+# Sign, digits, fraction, exponent: texts with group separators are no numbers.
+PLAIN_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+
+
 def parse_changes(change_log: DataFrame) -> DataFrame:
     """One row per change with its op, key, body validity, the known fields sent and their values.
 
@@ -77,7 +83,9 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     keys = F.json_object_keys(body)
-    is_object = keys.isNotNull() & F.rtrim(body).endswith("}")
+    # the key reader stops after the first value, so one value and the outer braces are checked as well
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.coalesce(keys.isNotNull() & single & body.rlike(OBJECT_SHAPE), F.lit(False))
     valid = F.when(body.isNull(), F.lit(None).cast("boolean")).otherwise(is_object)
     sent = F.when(F.col("valid"), F.array_distinct(F.col("_keys"))).otherwise(F.array().cast("array<string>"))
 
@@ -116,9 +124,12 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
 
 
 def _exact(text: Column, exact: Column | None) -> Column:
-    """The field as an exact decimal: from the decimal parse, else from its text."""
+    """The field as an exact decimal: from the decimal parse, else from its text; null if the text is no plain number.
+
+    The decimal parse alone would drop commas and read '251600,00' as 25160000.
+    """
     from_text = text.try_cast(EXACT)
-    return from_text if exact is None else F.coalesce(exact, from_text)
+    return F.when(text.rlike(PLAIN_NUMBER), from_text if exact is None else F.coalesce(exact, from_text))
 
 
 def _integral_int(number: Column) -> Column:

@@ -141,7 +141,7 @@ SELECT feed_id, received_at, sale_id, product_id, customer_id, order_id,
                    AND TRY_CAST(replace(sale_date, 'T', ' ') AS TIMESTAMP) IS NOT NULL
               THEN TRY_CAST(substr(sale_date, 1, 10) AS DATE) END,
          CASE WHEN regexp_matches(sale_date, '^\d{2}/\d{2}/\d{4}$') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END,
-         CASE WHEN regexp_matches(sale_date, '^[A-Za-z]{3}, \d{2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} GMT$')
+         CASE WHEN regexp_matches(sale_date, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{2} [A-Za-z]{3} \d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d GMT$')
               THEN CAST(try_strptime(substr(sale_date, 6, 11), '%d %b %Y') AS DATE) END
        ) AS sale_date,
        sale_status

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tokodata.operators.changes import INVALID, SEQ_BUCKET, classify_many, new_table, parse_changes
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, ENTITY_TABLES, FACT_SALES, TableSpec
-from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
+from tokodata.sources.files import new_run_dir, read_back, read_if_present, write_concurrently, write_table
 from tokodata.sources.warehouse import read_change_log, read_table
 
 OUTCOME_COLUMNS = ["seq", "entity", "op", "key", "status"]
@@ -173,10 +173,7 @@ SELECT seq, entity, key, fields, coalesce(valid, false) AND len(fields) > 0 AS a
 
 
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{state_dir}/_commits")
-    except Exception:
-        return spark.createDataFrame([], "last_seq bigint, run string, after_seq bigint")
+    return read_if_present(spark, f"{state_dir}/_commits", "last_seq bigint, run string, after_seq bigint")
 
 
 def last_commit(spark: SparkSession, state_dir: str):
@@ -202,7 +199,8 @@ def commit_pending(
     if new_last is None:
         return None
     target = f"{state_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
-    apply_change_log(spark, pending, tables, target)
+    # changes that arrive meanwhile wait for the next commit
+    apply_change_log(spark, pending.where(F.col("seq") <= F.lit(new_last)), tables, target)
     commit = spark.createDataFrame([(int(new_last), target, last_seq)], "last_seq bigint, run string, after_seq bigint")
     commit.coalesce(1).write.mode("append").parquet(f"{state_dir}/_commits")
     return new_last

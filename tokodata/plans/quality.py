@@ -28,8 +28,8 @@ from tokodata.schema import (
 )
 from tokodata.sources.warehouse import Warehouse
 
-# One '@' with non-empty parts, no white space, and a '.' inside the part after '@'.
-EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# One '@' with non-empty parts, no white space (of any script), and a '.' inside the part after '@'.
+EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def _rule(condition: Column, column: str, rule: str) -> Column:
@@ -148,8 +148,8 @@ def nfc(text: Column) -> Column:
 
 def loose_name_key(name: Column) -> Column:
     """Name brought to NFC, trimmed, inner white-space runs collapsed to one space, lower-cased."""
-    trimmed = F.regexp_replace(nfc(name), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    trimmed = F.regexp_replace(nfc(name), r"(?U)^\s+|\s+\z", "")
+    return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
 
 
 def namesake_customers(wh: Warehouse) -> DataFrame:

@@ -14,6 +14,8 @@ so streaming state (for instance one entry per order) lives off the JVM heap.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -38,9 +40,22 @@ CLUSTER = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tokodata", extra=None):
-    builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tokodata", extra=None
+):
+    """A session with the recommended settings.
+
+    Under spark-submit, the master and the number of shuffle partitions are the
+    submit options' unless they are given here; else they default to this
+    machine's cores and 8.
+    """
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:  # set by spark-submit
+        master, shuffle_partitions = master or "local[*]", shuffle_partitions or 8
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    given = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for k, v in {**RECOMMENDED, **given, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -11,16 +11,22 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_SUBDIR = "tokodata-checkpoints"
 
 
+def is_one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session has none, the warehouse folder (shared storage by design)
-    gets a checkpoint subfolder, which is then set for the session.
+    When the session has none, the warehouse folder gets a checkpoint subfolder,
+    which is then set for the session. On a cluster that folder must not be on
+    the driver's own disk, where executors couldn't read it.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -28,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _DEFAULT_SUBDIR
+        if not is_one_machine(spark.sparkContext.master) and configured.startswith(("file:", "/")):
+            raise ValueError(f"set spark.checkpoint.dir to shared storage: {configured} is a local folder")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
@@ -65,6 +73,16 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at path, or no rows if there is none; any other failure to read it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def export_json(df: DataFrame, path: str) -> str:
     """Write one JSON object per row, keys in column order, nulls kept as JSON null."""
     (

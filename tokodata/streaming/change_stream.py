@@ -48,7 +48,7 @@ def _apply_batch(store: BatchStore, tables: dict[str, DataFrame]):
         attempt = store.attempt()
         parsed = parse_changes(batch.select(*CHANGE_LOG.column_names)).withColumn("kb", _key_bucket())
         store.write(parsed, "received", batch_id, attempt, partition_by=["kb"])
-        fresh = spark.read.parquet(store.location("received", batch_id, attempt))
+        fresh = store.read_attempt(parsed, "received", batch_id, attempt)
         buckets = [r.kb for r in fresh.where(F.col("kb") != NO_KEY_BUCKET).select("kb").distinct().collect()]
         earlier = store.read("received", fresh.schema).where(F.col("kb").isin(buckets)).drop("batch_id")
         history = earlier.unionByName(fresh.where(F.col("kb").isin(buckets))).dropDuplicates(["seq"])

@@ -38,7 +38,6 @@ def _sale_bucket() -> F.Column:
 
 
 def _ingest_batch(store: BatchStore, fact_sales: DataFrame):
-    spark = store.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = store.attempt()
@@ -47,7 +46,7 @@ def _ingest_batch(store: BatchStore, fact_sales: DataFrame):
         store.write(raw_failed, "quarantine", batch_id, attempt)
         good = checked.where(F.size("failed") == 0).drop("failed").withColumn("kb", _sale_bucket())
         store.write(good, "candidates", batch_id, attempt, partition_by=["kb"])
-        fresh = spark.read.parquet(store.location("candidates", batch_id, attempt))
+        fresh = store.read_attempt(good, "candidates", batch_id, attempt)
         # Lines accepted as of this batch: the earliest feed row of a sale id not stored before.
         buckets = [r.kb for r in fresh.select("kb").distinct().collect()]
         earlier = store.read("candidates", fresh.schema).where(F.col("kb").isin(buckets)).drop("batch_id")
