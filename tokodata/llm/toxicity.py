@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tokodata.llm.batches import append_columns, read_table
-from tokodata.llm.text import LOWER, NOT_LETTERS, characters_before, split_words, text_slices
+from tokodata.llm.text import LOWER, NOT_LETTERS, characters_before, gram_hashes, split_words, text_slices
 
-SAMPLE_DOCS = 3000  # most documents of each class that the field is fitted on
+SAMPLE_DOCS = 4000  # most documents that the field is fitted on
 FEATURE_BITS = 18
 TRAINING_BLOCK = 256  # words; longer training texts are fitted in blocks of this length
 PREFIXES = (4, 5, 6)
@@ -111,6 +111,21 @@ def _tag_words(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.n
     return tagged & toxic[doc]
 
 
+def _without_copies(texts: pa.Array) -> np.ndarray:
+    """Rows whose text isn't a near copy of an earlier one: a copied toxic text would make all its words look toxic."""
+    seen: set[int] = set()
+    kept = []
+    for row, _, data, offsets in text_slices(texts):
+        words = split_words(LOWER[data], offsets, NOT_LETTERS)
+        runs = gram_hashes(words.hashes, 5)
+        for k, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+            marks = {int(runs[a : b - 4].min()), int(runs[a : b - 4].max())} if b - a >= 5 else set()
+            if not marks & seen:
+                kept.append(row + k)
+            seen |= marks
+    return np.array(kept, dtype=np.int64)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
     """Fit the field by its conditional likelihood, then the document score, on texts labelled toxic or not."""
     features, counts = [], [np.zeros(1, dtype=np.int64)]
@@ -190,19 +205,18 @@ def is_held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit the model on at most `sample_docs` documents of each class, chosen by hash among those not held out.
+    """Fit the model on at most `sample_docs` labelled documents, chosen by hash among those not held out.
 
     Rows with a null label, id or text are left out. Without any labelled
     document, every score is one half.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out())
-    ids = [
-        known.where(chosen).select("doc_id", F.lit(kind).alias("is_toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-        for kind, chosen in ((True, F.col("toxic") == 1), (False, F.col("toxic") != 1))
-    ]
-    chosen = F.broadcast(ids[0].union(ids[1]))  # at most twice sample_docs ids
+    known = known.select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
     rows = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "is_toxic").toArrow()
     rows = rows.sort_by("doc_id").combine_chunks()
+    if rows.num_rows:
+        rows = rows.take(pa.array(_without_copies(rows["text"].chunk(0)))).combine_chunks()
     if not rows.num_rows:
         return ToxicityModel(np.zeros((1 << FEATURE_BITS) + 1), np.ones(3), np.zeros(4))
     return fit(rows["text"].chunk(0), rows["is_toxic"].to_numpy().astype(bool))
