@@ -68,7 +68,8 @@ def test_repeated_passages(spark, texts, docs, empty, tmp_path):
     assert passages.remove_repeated_passages(empty, str(tmp_path / "b")).count() == 0
 
 
-def test_near_duplicates(spark, texts, docs, empty, tmp_path):
+@pytest.mark.parametrize("bucket", [minhash.BUCKET, 3])
+def test_near_duplicates(spark, texts, docs, empty, tmp_path, bucket):
     sets = {}
     for k, text in texts.items():
         words = words_of(text and re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -79,7 +80,7 @@ def test_near_duplicates(spark, texts, docs, empty, tmp_path):
             for b in texts:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    rows = minhash.group_near_duplicates(docs, str(tmp_path / "a")).collect()
+    rows = minhash.group_near_duplicates(docs, str(tmp_path / "a"), bucket=bucket).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {k: (len(sets[k]), group[k], group[k] == k) for k in texts}
     assert minhash.group_near_duplicates(empty, str(tmp_path / "b")).count() == 0
 

@@ -6,8 +6,10 @@ borrow from full ones (optimal densification). Documents that agree on a band of
 bins share a bucket. Within a bucket, the documents' least hashes (all of them,
 for most documents) tell which are alike, and a star or tree of edges ties those
 together, never all pairs; only where a long document's least hashes leave a
-doubt, its pairs are listed one by one. Every edge is then confirmed on the full
-sets, and links are joined into groups.
+doubt, its pairs are listed one by one. A bucket too large for one task is first
+compared with one of its documents, the centre of a star; only those unlike it
+are then compared with the others, block against block. Every edge is then
+confirmed on the full sets, and links are joined into groups.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ BINS = 64
 ROWS = 4  # bins in a band
 LEAST_HASHES = 512
 DOUBT = 0.06  # four standard errors of a similarity estimated from so many hashes
+BUCKET = 2048  # most documents that one task compares with each other
 SKETCHED = StructType(
     [
         StructField("n_shingles", LongType()),
@@ -105,11 +108,25 @@ def sketch_texts(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds, strict=True)]
 
 
-def likely_links(sketches: list[np.ndarray], limit: float) -> list[tuple[int, int]]:
+def alike_for_sure(one: np.ndarray, other: np.ndarray, limit: float) -> bool:
+    """Whether the least hashes of two documents leave no doubt that these are alike."""
+    upto = min((x[-1] for x in (one, other) if len(x) == LEAST_HASHES), default=None)
+    if upto is not None:
+        one, other = (x[: np.searchsorted(x, upto, side="right")] for x in (one, other))
+        limit += DOUBT
+    both = len(np.intersect1d(one, other))
+    return both >= limit * (len(one) + len(other) - both)
+
+
+def likely_links(
+    sketches: list[np.ndarray], limit: float, asked: int | None = None, joined: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Edges between the documents of one bucket that are enough to tell its groups.
 
     Documents that are alike for sure are joined by a tree. Pairs in doubt are
-    all listed, unless a tree already joins them.
+    all listed, unless a tree already joins them. With `asked`, only the first so
+    many documents are compared with those after them. Documents marked in
+    `joined` are tied together from the start.
     """
     sizes = np.array([len(x) for x in sketches])
     begin, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
@@ -118,8 +135,12 @@ def likely_links(sketches: list[np.ndarray], limit: float) -> list[tuple[int, in
     # beyond its last hash, nothing is known of a longer set
     known = np.where(sizes < LEAST_HASHES, np.iinfo(np.uint32).max, values[begin + sizes - 1])
     root, mine = np.arange(len(sizes)), np.zeros(names.max() + 1, dtype=bool)
+    if joined is not None and joined.any():
+        root[joined] = joined.argmax()
     edges, doubtful = [], []
-    for i, own in enumerate(sketches[:-1]):
+    for i, own in enumerate(sketches[:-1][:asked]):
+        if (root[i + 1 :] == root[i]).all():
+            continue
         at = begin[i + 1]
         mine[names[begin[i] : at]] = True
         upto = np.minimum(known[i], known[i + 1 :])
@@ -139,16 +160,60 @@ def likely_links(sketches: list[np.ndarray], limit: float) -> list[tuple[int, in
     return edges + [(i, j) for i, j in doubtful if root[i] != root[j]]
 
 
-def _edges_of_buckets(members: DataFrame, percent: int) -> DataFrame:
+def _sketches(table: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x, dtype=np.uint32) for x in table["sketch"].to_pylist()]
+
+
+def _as_edges(ids: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
+    a, b = ids[np.array(edges, dtype=np.int64).reshape(-1, 2)].T
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _edges_of_buckets(members: DataFrame, limit: float) -> DataFrame:
     """members: key, doc_id, sketch. Compares the documents of each key."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        edges = likely_links([np.frombuffer(x, dtype=np.uint32) for x in table["sketch"].to_pylist()], percent / 100 - 1e-9)
-        ids = table["doc_id"].to_numpy()
-        return pa.table({"a": ids[[a for a, _ in edges]], "b": ids[[b for _, b in edges]]} if edges else {"a": ids[:0], "b": ids[:0]})
+        return _as_edges(table["doc_id"].to_numpy(), likely_links(_sketches(table), limit))
+
+    return members.groupBy("key").applyInArrow(run, "a long, b long")
 
-    return members.groupBy("key").applyInArrow(run, "a long, b long").distinct()
+
+def _edges_of_large_buckets(members: DataFrame, limit: float, run_dir: str, block: int) -> DataFrame:
+    """As _edges_of_buckets, for keys of any number of documents; a task gets about twice `block` of them.
+
+    A large group of copies becomes a star around one document. What isn't
+    alike to that one may still be alike to another, and is compared with all.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(*(_sketches(batch.select([k]).rename_columns(["sketch"])) for k in ("sketch", "centre_sketch")), strict=True)
+            alike = pa.array([alike_for_sure(x, y, limit) for x, y in pairs], pa.bool_())
+            yield batch.select(["key", "doc_id", "sketch", "centre"]).append_column("alike", alike)
+
+    def search(asked: pa.Table, others: pa.Table) -> pa.Table:
+        table = pa.concat_tables([asked.sort_by("doc_id"), others.sort_by("doc_id")])
+        joined = table["alike"].to_numpy()
+        return _as_edges(table["doc_id"].to_numpy(), likely_links(_sketches(table), limit, len(asked), joined))
+
+    centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "sketch")).alias("least"))
+    centres = centres.select("key", F.col("least.doc_id").alias("centre"), F.col("least.sketch").alias("centre_sketch"))
+    compared = members.join(centres, "key").mapInArrow(compare, "key long, doc_id long, sketch binary, centre long, alike boolean")
+    schema = compared.schema
+    compared = members.sparkSession.read.schema(schema).parquet(write_table(compared, f"{run_dir}/large-buckets"))
+    star = compared.where("alike and doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+
+    blocks = lambda rows: F.ceil(rows / block).cast("int")
+    sizes = compared.groupBy("key").agg(blocks(F.count_if(~F.col("alike"))).alias("asked"), blocks(F.count("*")).alias("all"))
+    dealt = compared.join(sizes.where("asked > 0"), "key")
+    own = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ("key", "doc_id", "sketch", "alike")
+    asked = dealt.where("not alike").select(*columns, own("asked").alias("one"), each("all").alias("other"))
+    others = dealt.select(*columns, each("asked").alias("one"), own("all").alias("other"))
+    keys = ("key", "one", "other")
+    return star.union(asked.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(search, "a long, b long"))
 
 
 def _confirm(edges: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -176,13 +241,14 @@ def _confirm(edges: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return edges.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
-def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARITY) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARITY, bucket: int = BUCKET) -> DataFrame:
     """Each document's set size and group: doc_id, n_shingles, component_id (the group's smallest doc_id), kept.
 
     docs: doc_id (unique) and text. Letters A-Z count as a-z. Documents whose
     sets are equal are one document until the end. A null text or one without
     words has an empty set and is alone. Intermediate tables are written under
-    run_dir, a folder that all executors share.
+    run_dir, a folder that all executors share. Buckets of more than `bucket`
+    documents are divided among tasks.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -192,9 +258,13 @@ def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARI
     first = spark.read.parquet(write_table(first, f"{run_dir}/distinct"))
     distinct = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = distinct.select("doc_id", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = banded.join(shared, "key").join(distinct.select("doc_id", "sketch"), "doc_id")
-    edges = spark.read.schema("a long, b long").parquet(write_table(_edges_of_buckets(members, percent), f"{run_dir}/edges"))
+    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = spark.read.schema("key long, n long").parquet(write_table(shared, f"{run_dir}/buckets"))
+    members = lambda keys: banded.join(keys.select("key"), "key").join(distinct.select("doc_id", "sketch"), "doc_id").select("key", "doc_id", "sketch")
+    limit = percent / 100 - 1e-9
+    small = _edges_of_buckets(members(shared.where(F.col("n") <= bucket)), limit)
+    large = _edges_of_large_buckets(members(shared.where(F.col("n") > bucket)), limit, run_dir, bucket)
+    edges = spark.read.schema("a long, b long").parquet(write_table(small.union(large).distinct(), f"{run_dir}/edges"))
     groups = connected_components(_confirm(edges, docs, percent), run_dir + "/groups")
     named = first.join(groups, first["first_id"] == groups["node"], "left").select(
         "set_digest", F.coalesce("component", "first_id").alias("group_id")
