@@ -200,18 +200,19 @@ def _edges_of_large_buckets(members: DataFrame, limit: float, run_dir: str, bloc
     centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "sketch")).alias("least"))
     centres = centres.select("key", F.col("least.doc_id").alias("centre"), F.col("least.sketch").alias("centre_sketch"))
     compared = members.join(centres, "key").mapInArrow(compare, "key long, doc_id long, sketch binary, centre long, alike boolean")
-    schema = compared.schema
-    compared = members.sparkSession.read.schema(schema).parquet(write_table(compared, f"{run_dir}/large-buckets"))
+    schema, written = compared.schema, write_table(compared, f"{run_dir}/large-buckets")
+    read = lambda: members.sparkSession.read.schema(schema).parquet(written)  # anew for each side of a join
+    compared = read()
     star = compared.where("alike and doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
 
     blocks = lambda rows: F.ceil(rows / block).cast("int")
     sizes = compared.groupBy("key").agg(blocks(F.count_if(~F.col("alike"))).alias("asked"), blocks(F.count("*")).alias("all"))
-    dealt = compared.join(sizes.where("asked > 0"), "key")
+    dealt = lambda: read().join(sizes.where("asked > 0"), "key")
     own = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     columns = ("key", "doc_id", "sketch", "alike")
-    asked = dealt.where("not alike").select(*columns, own("asked").alias("one"), each("all").alias("other"))
-    others = dealt.select(*columns, each("asked").alias("one"), own("all").alias("other"))
+    asked = dealt().where("not alike").select(*columns, own("asked").alias("one"), each("all").alias("other"))
+    others = dealt().select(*columns, each("asked").alias("one"), own("all").alias("other"))
     keys = ("key", "one", "other")
     return star.union(asked.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(search, "a long, b long"))
 
