@@ -3,12 +3,13 @@
 A document is the set of its distinct runs of five words. One hash function
 deals the set's members into bins; each bin keeps its least hash, and empty bins
 borrow from full ones (optimal densification). Documents that agree on a band of
-bins share a bucket. Within a bucket, the documents' least hashes (all of them,
+bins share a bucket; buckets with the same first document are merged, since
+copies meet in many of them. Within a bucket, the documents' least hashes (all of them,
 for most documents) tell which are alike, and a star or tree of edges ties those
 together, never all pairs; only where a long document's least hashes leave a
 doubt, its pairs are listed one by one. A bucket too large for one task is first
-compared with one of its documents, the centre of a star; only those unlike it
-are then compared with the others, block against block. Every edge is then
+compared with its first document, the centre of a star; only those unlike it are
+then compared with the others, block against block. Every edge is then
 confirmed on the full sets, and links are joined into groups.
 """
 
@@ -170,7 +171,7 @@ def _as_edges(ids: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
 
 
 def _edges_of_buckets(members: DataFrame, limit: float) -> DataFrame:
-    """members: key, doc_id, sketch. Compares the documents of each key."""
+    """members: key (the bucket's first doc_id), doc_id, sketch. Compares the documents of each key."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -182,7 +183,7 @@ def _edges_of_buckets(members: DataFrame, limit: float) -> DataFrame:
 def _edges_of_large_buckets(members: DataFrame, limit: float, run_dir: str, block: int) -> DataFrame:
     """As _edges_of_buckets, for keys of any number of documents; a task gets about twice `block` of them.
 
-    A large group of copies becomes a star around one document. What isn't
+    A large group of copies becomes a star around the first document. What isn't
     alike to that one may still be alike to another, and is compared with all.
     """
 
@@ -190,20 +191,19 @@ def _edges_of_large_buckets(members: DataFrame, limit: float, run_dir: str, bloc
         for batch in batches:
             pairs = zip(*(_sketches(batch.select([k]).rename_columns(["sketch"])) for k in ("sketch", "centre_sketch")), strict=True)
             alike = pa.array([alike_for_sure(x, y, limit) for x, y in pairs], pa.bool_())
-            yield batch.select(["key", "doc_id", "sketch", "centre"]).append_column("alike", alike)
+            yield batch.select(["key", "doc_id", "sketch"]).append_column("alike", alike)
 
     def search(asked: pa.Table, others: pa.Table) -> pa.Table:
         table = pa.concat_tables([asked.sort_by("doc_id"), others.sort_by("doc_id")])
         joined = table["alike"].to_numpy()
         return _as_edges(table["doc_id"].to_numpy(), likely_links(_sketches(table), limit, len(asked), joined))
 
-    centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "sketch")).alias("least"))
-    centres = centres.select("key", F.col("least.doc_id").alias("centre"), F.col("least.sketch").alias("centre_sketch"))
-    compared = members.join(centres, "key").mapInArrow(compare, "key long, doc_id long, sketch binary, centre long, alike boolean")
+    centres = members.where("doc_id = key").select("key", F.col("sketch").alias("centre_sketch"))
+    compared = members.join(centres, "key").mapInArrow(compare, "key long, doc_id long, sketch binary, alike boolean")
     schema, written = compared.schema, write_table(compared, f"{run_dir}/large-buckets")
     read = lambda: members.sparkSession.read.schema(schema).parquet(written)  # anew for each side of a join
     compared = read()
-    star = compared.where("alike and doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    star = compared.where("alike and doc_id != key").select(F.col("key").alias("a"), F.col("doc_id").alias("b"))
 
     blocks = lambda rows: F.ceil(rows / block).cast("int")
     sizes = compared.groupBy("key").agg(blocks(F.count_if(~F.col("alike"))).alias("asked"), blocks(F.count("*")).alias("all"))
@@ -258,13 +258,16 @@ def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARI
     first = sketched.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     first = spark.read.parquet(write_table(first, f"{run_dir}/distinct"))
     distinct = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    banded = distinct.select("doc_id", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = spark.read.schema("key long, n long").parquet(write_table(shared, f"{run_dir}/buckets"))
-    members = lambda keys: banded.join(keys.select("key"), "key").join(distinct.select("doc_id", "sketch"), "doc_id").select("key", "doc_id", "sketch")
+    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("key"), F.count("*").alias("n")).where("n > 1").select("band", "key")
+    placed = write_table(banded.join(shared, "band").select("key", "doc_id").distinct(), f"{run_dir}/buckets")
+    placed = spark.read.schema("key long, doc_id long").parquet(placed)
+    sizes = placed.groupBy("key").agg(F.count("*").alias("n"))
+    sketches = distinct.select("doc_id", "sketch")
+    members = lambda size: placed.join(sizes.where(size).select("key"), "key").join(sketches, "doc_id").select("key", "doc_id", "sketch")
     limit = percent / 100 - 1e-9
-    small = _edges_of_buckets(members(shared.where(F.col("n") <= bucket)), limit)
-    large = _edges_of_large_buckets(members(shared.where(F.col("n") > bucket)), limit, run_dir, bucket)
+    small = _edges_of_buckets(members(F.col("n") <= bucket), limit)
+    large = _edges_of_large_buckets(members(F.col("n") > bucket), limit, run_dir, bucket)
     edges = spark.read.schema("a long, b long").parquet(write_table(small.union(large).distinct(), f"{run_dir}/edges"))
     groups = connected_components(_confirm(edges, docs, percent), run_dir + "/groups")
     named = first.join(groups, first["first_id"] == groups["node"], "left").select(
