@@ -263,11 +263,13 @@ def group_near_duplicates(docs: DataFrame, run_dir: str, percent: int = SIMILARI
     placed = write_table(banded.join(shared, "band").select("key", "doc_id").distinct(), f"{run_dir}/buckets")
     placed = spark.read.schema("key long, doc_id long").parquet(placed)
     sizes = placed.groupBy("key").agg(F.count("*").alias("n"))
-    sketches = distinct.select("doc_id", "sketch")
-    members = lambda size: placed.join(sizes.where(size).select("key"), "key").join(sketches, "doc_id").select("key", "doc_id", "sketch")
+    # as in _confirm, one plan for every size; the sketches move once for buckets of all sizes
+    members = placed.join(sizes, "key").hint("merge").join(distinct.select("doc_id", "sketch"), "doc_id")
+    members = members.select("key", "doc_id", "sketch", "n")
+    members = spark.read.schema(members.schema).parquet(write_table(members, f"{run_dir}/members"))
     limit = percent / 100 - 1e-9
-    small = _edges_of_buckets(members(F.col("n") <= bucket), limit)
-    large = _edges_of_large_buckets(members(F.col("n") > bucket), limit, run_dir, bucket)
+    small = _edges_of_buckets(members.where(F.col("n") <= bucket), limit)
+    large = _edges_of_large_buckets(members.where(F.col("n") > bucket), limit, run_dir, bucket)
     edges = spark.read.schema("a long, b long").parquet(write_table(small.union(large).distinct(), f"{run_dir}/edges"))
     groups = connected_components(_confirm(edges, docs, percent), run_dir + "/groups")
     named = first.join(groups, first["first_id"] == groups["node"], "left").select(
