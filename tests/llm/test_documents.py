@@ -63,11 +63,23 @@ def test_repeated_passages(spark, texts, docs, empty, tmp_path):
     for k, text in texts.items():
         words = words_of(text)
         gone = {i + j for i in range(len(words) - 34) if seen[tuple(words[i : i + 35])] > 1 for j in range(35)}
-        left = " ".join(w for i, w in enumerate(words) if i not in gone)
-        assert (rows[k].text, rows[k].n_words, rows[k].n_removed) == (left, len(words), len(gone))
+        left = [w for i, w in enumerate(words) if i not in gone]
+        assert (words_of(rows[k].text), rows[k].n_words, rows[k].n_removed) == (left, len(words), len(gone))
+        assert gone or rows[k].text == (text or "")
     assert passages.remove_repeated_passages(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_texts_keep_their_layout_around_removed_passages(spark, tmp_path):
+    passage = "\n".join(f"p{k}" for k in range(40))
+    texts = ["  A title\n\n\tindented  line\r\n", f"one\n\n{passage}\n\n two\tthree\n", f"{passage} four\n  five"]
+    left = [texts[0], "one\n\n\n\n two\tthree\n", " four\n  five"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.text for r in passages.remove_repeated_passages(df, str(tmp_path / "a")).collect()} == dict(enumerate(left))
+    digests = {r.doc_id: r.kept_sha256 for r in passages.run_remove_repeated_passages(spark, str(tmp_path)).collect()}
+    assert digests == {k: hashlib.sha256(" ".join(x.split()).encode()).hexdigest() for k, x in enumerate(left)}
+
+
 @pytest.mark.parametrize("bucket", [minhash.BUCKET, 3])
 def test_near_duplicates(spark, texts, docs, empty, tmp_path, bucket):
     sets = {}

@@ -13,8 +13,8 @@ fragment.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ WINDOW = 35  # words
 ANCHOR = 5  # words
 MOST_WINDOWS = 63  # in a fragment; their findings are the bits of one number
 SHARD_FRAGMENTS = 40_000
+WORD = re.compile(rb"[^\x20\t-\r]+")
 FRAGMENTS = "doc_id long, anchor long, content long, start int, windows int, loops boolean"
 
 
@@ -160,6 +161,17 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from rows.select(["anchor", "content"]).append_column("found", pa.array(found)).to_batches()
 
 
+def _cut_words(text: bytes, gone: np.ndarray) -> bytes:
+    """Take each stretch from a first to a last word that is gone out of the text; all else stays as it is."""
+    words = [m.span() for m in WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    parts, done = [], 0
+    for first, end in zip(edges[::2], edges[1::2], strict=True):
+        parts.append(text[done : words[first][0]])
+        done = words[end - 1][1]
+    return b"".join([*parts, text[done:]])
+
+
 def _remove_marked(docs: DataFrame) -> DataFrame:
     """Drop the marked words; docs has a column `marks` of fragments' starts and findings."""
     others = [f for f in docs.schema if f.name not in ("text", "marks")]
@@ -171,16 +183,17 @@ def _remove_marked(docs: DataFrame) -> DataFrame:
                 batch = whole.slice(begin, end - begin)
                 rows = []
                 for text, marks in zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["marks"].to_pylist(), strict=True):
-                    words = (text or b"").split()
-                    n = len(words)
+                    text = text or b""
+                    n, n_gone = len(text.split()), 0
                     if marks:
                         change = np.zeros(n + 1, dtype=np.int64)
                         for mark in marks:
                             windows = mark["start"] + np.flatnonzero(mark["found"] >> np.arange(MOST_WINDOWS) & 1)
                             change[windows] += 1
                             np.add.at(change, windows + WINDOW, -1)
-                        words = list(compress(words, (np.cumsum(change[:-1]) == 0).tolist()))
-                    rows.append((b" ".join(words), n, n - len(words)))
+                        gone = np.cumsum(change[:-1]) > 0
+                        text, n_gone = _cut_words(text, gone), int(gone.sum())
+                    rows.append((text, n, n_gone))
                 text, n_words, n_removed = zip(*rows)
                 columns = [*(batch[f.name] for f in others), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words), pa.array(n_removed)]
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in (*others, *new)])
@@ -191,10 +204,11 @@ def _remove_marked(docs: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     """Take out every word covered by a window whose words also start elsewhere in any text, and add n_words and n_removed.
 
-    docs: doc_id, text and any other columns, which stay. The words
-    left are joined by single spaces. All copies of a passage go; windows are
-    judged on the texts as given. A null text gives an empty one. Intermediate
-    tables are written under run_dir, a folder that all executors share.
+    docs: doc_id, text and any other columns, which stay. What is left of a text
+    keeps its white space, line breaks included. All copies of a passage go;
+    windows are judged on the texts as given. A null text gives an empty one.
+    Intermediate tables are written under run_dir, a folder that all executors
+    share.
     """
     spark = docs.sparkSession
     docs = docs.drop("marks", "n_words", "n_removed")
@@ -216,7 +230,8 @@ def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
 
 
 def run_remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's words, how many of them lie in repeated passages, and a digest of the rest."""
+    """Every document's words, how many of them lie in repeated passages, and a digest of the rest, joined by single spaces."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     clean = remove_repeated_passages(docs, new_run_dir(spark, "passages"))
-    return clean.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\t-\r]+", " "))
+    return clean.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
