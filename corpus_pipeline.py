@@ -14,6 +14,8 @@ from tokodata.llm import bpe, minhash, packing, passages, secrets, toxicity
 from tokodata.llm.batches import read_table
 from tokodata.sources.files import new_run_dir, write_table
 
+NEAR = 80  # percent of their five-word runs that near duplicates share
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below one half."""
@@ -24,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = minhash.group_near_duplicates(docs, new_run_dir(spark, "near-duplicates"))
+    groups = minhash.group_near_duplicates(docs, new_run_dir(spark, "near-duplicates"), percent=NEAR)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

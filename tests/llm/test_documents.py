@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tokodata.llm import bpe, minhash, packing, passages, secrets, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, score double, n_words long, secrets string, opened boolean"
@@ -97,6 +98,14 @@ def test_near_duplicates(spark, texts, docs, empty, tmp_path, bucket):
     assert minhash.group_near_duplicates(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_corpus_drops_copies_that_share_four_fifths(spark, tmp_path):
+    words = [f"w{k}" for k in range(104)]
+    near = [*words[:50], "new", *words[51:90], "other", *words[91:]]  # shares 90 of 110 runs
+    far = [w if k % 25 else f"x{k}" for k, w in enumerate(words)]  # shares 80 of 120 runs
+    df = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate((words, near, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, str(tmp_path)).collect()} == {0, 2}
+
+
 def test_secrets(texts, docs, empty):
     rules = [(r.kind, re.compile(r.pattern.decode(), re.ASCII), r.group, r.least) for r in secrets.RULES]
     rows = {r.doc_id: r.secrets for r in secrets.find_secrets(docs).collect()}
