@@ -118,6 +118,21 @@ def test_secrets(texts, docs, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_private_keys_are_hidden_to_their_end():
+    rules = secrets.compile_rules()
+    pick = random.Random(3)
+    # made up for the test: random letters between the lines of a key file
+    body = ["".join(pick.choice("ABCxyz019+/") for _ in range(64)) for _ in range(12)] + ["Ab+/9xQ=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    whole = ["\n".join([first, *body, last]), "\r\n".join([first, *fields, *body, last]), "\\n".join([first, *body, last])]
+    cut = ["\n".join([first, *body[:5], body[5][:20]]), "\n".join([first, *fields, *body[:5]]), first]
+    texts = [f"é before {key} after\n" for key in whole] + [f"é before {key}" for key in cut] + [body[0], f"{first} begins a key", "\n".join([*whole[:2], "x"])]
+    spans = secrets.find_in_texts(pa.array(texts), secrets.RULES, rules).to_pylist()
+    keys = [[text[s["start"] : s["end"]] for s in own if s["kind"] == "private_key"] for text, own in zip(texts, spans, strict=True)]
+    assert keys == [*([key] for key in whole + cut), [], [first], whole[:2]]
+
+
 def test_byte_pair_encoding(texts, docs, empty):
     spec = bpe.read_vocabulary(bpe.VOCABULARY)
     full = Tokenizer.from_str(spec)

@@ -3,7 +3,8 @@
 The combined automaton reads each text once. Wherever it passes through an
 accepting state, the stretch around it, from the last byte before which no rule
 had begun to match to the next such byte, holds a secret; only there, the
-rule's own expression gives the exact borders.
+rule's own expression gives the exact borders. It may read on to the text's end,
+as for a private key, whose first line alone the automaton looks for.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class Rule:
     """kind: the name in results. pattern: finds candidates. group: the part that needs `least` bytes, else the match is dropped.
 
     strict: what the automaton looks for, if the length can be checked on the
-    way; it must begin to match wherever `pattern` does.
+    way or the beginning is enough; it must begin to match wherever `pattern` does.
     """
 
     kind: str
@@ -37,14 +38,19 @@ class Rule:
     group: int = 0
     least: int = 0
     strict: bytes | None = None
+    onward: bool = False  # a match may go on where the automaton's ends
 
 
 _ASSIGN = rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]%s)"""
+_KEY_LINE = rb"-----%s (?:[A-Z]+ )?PRIVATE KEY-----"
+_GAP = rb"(?:\s|\\[nr])++"  # between a key's lines, which may be written as one string
+#: All up to the END line; where that is missing, the fields and lines of the key that are there.
+_KEY_BODY = rb"""(?:[^-]*+(?:-(?!----)[^-]*+)*+%s|(?:%s[A-Z][A-Za-z-]+:[^\n\\]*+)*+(?:%s[A-Za-z0-9+/]{32,}+=*+)++(?:%s[A-Za-z0-9+/]++=*+)?+)?+"""
 RULES = (
     Rule("assign", _ASSIGN % b"+", 2, 6, _ASSIGN % b"{6,}"),
     Rule("access", rb"AKIA[A-Z0-9]+", 0, 20, rb"AKIA[A-Z0-9]{16,}"),
     Rule("hex", rb"[0-9a-f]+", 0, 24, rb"[0-9a-f]{24,}"),
-    Rule("private_key", rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("private_key", _KEY_LINE % b"BEGIN" + _KEY_BODY % (_KEY_LINE % b"END", _GAP, _GAP, _GAP), strict=_KEY_LINE % b"BEGIN", onward=True),
     Rule("personal_token", rb"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
 )
 #: Kinds whose spans are counted on their own in the report.
@@ -74,12 +80,14 @@ def find_in_texts(texts: pa.Array, rules: tuple[Rule, ...], dfa: Automaton) -> p
         begins, ends = np.where(place > 0, rest[place - 1] + 1, 0), rest[place]
         for begin, end, bits in {*zip(begins.tolist(), ends.tolist(), dfa.accepts[states[hits]].tolist())}:
             doc = int(np.searchsorted(offsets, begin, side="right")) - 1
-            piece = data[begin:end].tobytes()
             for k, rule in enumerate(rules):
                 if bits >> k & 1:
-                    for m in re.finditer(rule.pattern, piece):
+                    limit = int(offsets[doc + 1]) - 1 if rule.onward else end
+                    for m in re.compile(rule.pattern).finditer(data, begin, limit):
+                        if m.start() >= end:
+                            break
                         if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                            found[row + doc].append((begin - int(offsets[doc]) + m.start(), k, begin - int(offsets[doc]) + m.end()))
+                            found[row + doc].append((m.start() - int(offsets[doc]), k, m.end() - int(offsets[doc])))
         for doc in range(len(offsets) - 1):
             if spans := found[row + doc]:
                 spans = sorted(set(spans))
