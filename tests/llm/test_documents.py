@@ -205,11 +205,18 @@ def test_toxicity_on_held_out_documents(spark, sf001, docs, empty):
     wrong = [r.predicted for r in rows if r.toxic == 0]
     assert np.mean(caught) > 0.85 and np.mean(wrong) < 0.01
     blank = toxicity.train_toxicity(empty, labels)
-    assert {r.score for r in toxicity.score_toxicity(docs, blank).collect()} == {0.5}
+    unjudged = toxicity.score_toxicity(docs, blank).collect()
+    assert len({r.score for r in unjudged}) == 1 and unjudged[0].score < 0.5 and not any(r.toxic_spans for r in unjudged)
     assert toxicity.score_toxicity(empty, blank).count() == 0
     assert toxicity.score_texts(pa.array(["", None]), blank)[1].to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("labels", [[], [(3, None), (7, None)]])
+def test_corpus_keeps_all_documents_without_labels(spark, texts, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == texts.keys()
+
+
 def test_base_span_digest_of_a_clean_text(spark, sf0001):
     rows = secrets.run_find_secrets(spark, sf0001).where("spans = ''").limit(1).collect()
     assert rows[0].base_sha256 == hashlib.sha256(b"").hexdigest()

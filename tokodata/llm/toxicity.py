@@ -208,7 +208,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     """Fit the model on at most `sample_docs` labelled documents, chosen by hash among those not held out.
 
     Rows with a null label, id or text are left out. Without any labelled
-    document, every score is one half.
+    document, nothing speaks against a text: every score is the same, below one
+    half, and no word is toxic.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out())
     known = known.select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
@@ -218,7 +219,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     if rows.num_rows:
         rows = rows.take(pa.array(_without_copies(rows["text"].chunk(0)))).combine_chunks()
     if not rows.num_rows:
-        return ToxicityModel(np.zeros((1 << FEATURE_BITS) + 1), np.ones(3), np.zeros(4))
+        return ToxicityModel(np.append(np.zeros(1 << FEATURE_BITS), -4.0), np.ones(3), np.array([-4.0, 0, 0, 0]))
     return fit(rows["text"].chunk(0), rows["is_toxic"].to_numpy().astype(bool))
 
 
