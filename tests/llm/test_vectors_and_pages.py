@@ -54,6 +54,21 @@ def test_near_vectors(spark, vectors, tmp_path):
     assert near_vectors.group_near_vectors(df.limit(0), str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize("shard", [near_vectors.SHARD_VECTORS, 30])
+def test_dense_groups_with_links_between_them(spark, monkeypatch, tmp_path, shard):
+    monkeypatch.setattr(near_vectors, "SHARD_VECTORS", shard)
+    make = np.random.default_rng(4)
+    centres = np.zeros((2, 8))
+    centres[:, 0], centres[1, 1] = 1, np.tan(np.arccos(0.94))
+    v = np.concatenate([c + make.normal(size=(60, 8)) * 0.003 for c in centres])
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert links.min() > 60
+    df = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    rows = near_vectors.group_near_vectors(df, str(tmp_path / "a")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {k: (n, 0) for k, n in enumerate(links.tolist())}
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
     long, short = "<p>é</p>\r\n\r\n" * 200, "<b>hi</b>"

@@ -1,12 +1,11 @@
-"""Groups of nearly equal vectors within each label, from navigable small-world graphs.
+"""Groups of nearly equal vectors within each label.
 
 Equal vectors are one vector until the end. Each label's vectors are dealt over
-shards of bounded size; a shard's graph has layers, each a sixteenth of the one
-below, so that a search comes near its goal in few steps. Every vector is looked
-up in every shard of its label. A sample of the searches is compared with all
-vectors of the shard, and the beam widens until hardly a link is missed. Links
-are confirmed by cosine and joined into groups; within a group, all links are
-then counted exactly, block against block.
+shards of bounded size, and every two shards are compared, all vectors with all,
+by one matrix product: it costs less than building and searching an index of the
+shard, and misses no link. A pair of shards gives one tie for each vector, not
+all its links. Ties are joined into groups; within a group, all links are then
+counted, block against block.
 """
 
 from __future__ import annotations
@@ -18,77 +17,39 @@ from pyspark.sql import functions as F
 
 from tokodata.llm.batches import read_table
 from tokodata.llm.components import connected_components
-from tokodata.llm.graphs import beam_search, build_graph
 from tokodata.llm.vectors import SHARD_VECTORS, matrix, unit, usable_vectors
 from tokodata.sources.files import new_run_dir, write_table
 
 SIMILARITY = 0.93
-LAYER = 16  # a layer's vectors for each one of the layer above
-BEAM = 16
-AUDITED = 128  # searches of each shard and block
-RECALL = 0.99
+ROWS = 256  # vectors compared with a whole shard at once
 BLOCK = 4_096
 KEYS = ("label", "dims")
 
 
-def build_layers(vectors: np.ndarray) -> list[np.ndarray]:
-    """Graphs from the top layer down; a layer is the first part of the one below, so a node has one number in all."""
-    sizes = [len(vectors)]
-    while sizes[-1] > 4 * LAYER:
-        sizes.append(sizes[-1] // LAYER)
-    return [build_graph(vectors[:n], degree=12, beam=24, relax=1.0) for n in reversed(sizes)]
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of each pair of nodes a-b; `root` has each node's group, named by its smallest node."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
-def search_layers(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    entry = np.zeros((1, 1), dtype=np.int64)
-    for edges in layers[:-1]:
-        found, _ = beam_search(vectors[: len(edges)], edges, queries, entry, 8)
-        entry = np.where(found < len(edges), found, len(vectors))
-    return beam_search(vectors, layers[-1], queries, entry, beam)
-
-
-def _local_groups(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """The smallest node that each node reaches by the links a-b."""
-    root = np.arange(size)
-    while True:
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
-def _link(index: pa.Table, queries: pa.Table, similarity: float) -> pa.Table:
-    """Search one block of vectors in one shard; ties each vector to the first of its group there."""
+def _link(one: pa.Table, other: pa.Table, similarity: float) -> pa.Table:
+    """Compare the vectors of two shards; ties each vector to the first of its group there."""
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    if not len(index) or not len(queries):
+    if not len(one) or not len(other):
         return out.empty_table()
-    index, queries = index.sort_by("vec_id"), queries.sort_by("vec_id")
-    order = np.random.default_rng(0).permutation(len(index))
-    ids, vectors = index["vec_id"].to_numpy()[order], unit(matrix(index)[order])
-    asked, wanted = queries["vec_id"].to_numpy(), unit(matrix(queries))
-    short, layers, beam = vectors.astype(np.float32), build_layers(vectors.astype(np.float32)), BEAM
-    sample = np.random.default_rng(1).permutation(len(asked))[:AUDITED]
-    truth = (wanted[sample] @ vectors.T >= similarity).sum(axis=1)
-    while beam < len(ids):
-        _, near = search_layers(short, layers, wanted[sample].astype(np.float32), beam)
-        due = np.minimum(truth, beam).sum()
-        if np.minimum((near >= similarity - 1e-5).sum(axis=1), truth).sum() >= RECALL * due:
-            break
-        beam *= 2
-    pairs = []
-    for k in range(0, len(asked), 1024):
-        found, near = search_layers(short, layers, wanted[k : k + 1024].astype(np.float32), min(beam, len(ids)))
-        query, slot = np.nonzero(near >= similarity - 1e-3)
-        node = found[query, slot]
-        sure = np.einsum("nd,nd->n", vectors[node], wanted[k + query]) >= similarity
-        pairs.append(np.stack([asked[k + query[sure]], ids[node[sure]]]))
-    a, b = np.concatenate(pairs, axis=1)
-    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    root = _local_groups(place[: len(a)], place[len(a) :], len(nodes)) if len(nodes) else nodes
-    return pa.table([nodes, nodes[root]], schema=out).filter(pa.array(nodes != nodes[root]))
+    nodes = np.union1d(one["vec_id"].to_numpy(), other["vec_id"].to_numpy())
+    left, right = (np.searchsorted(nodes, side["vec_id"].to_numpy()) for side in (one, other))
+    vectors, against, root = unit(matrix(one)), unit(matrix(other)).T, np.arange(len(nodes))
+    for k in range(0, len(left), ROWS):
+        row, column = np.nonzero(vectors[k : k + ROWS] @ against >= similarity)
+        root = _join(root, left[k + row], right[column])
+    return pa.table([nodes, nodes[root]], schema=out).filter(pa.array(root != np.arange(len(nodes))))
 
 
 def _count_links(one: pa.Table, other: pa.Table, similarity: float) -> pa.Table:
@@ -121,8 +82,8 @@ def group_near_vectors(df: DataFrame, run_dir: str, similarity: float = SIMILARI
     sharded = write_table(distinct.join(sizes, [*KEYS]), f"{run_dir}/sharded")
     keys = [*KEYS, "shard", "block"]
     sides = (_against_all(spark.read.parquet(sharded), "shards", *names) for names in (("shard", "block"), ("block", "shard")))
-    index, asked = (side.where("shard <= block").select(*keys, "vec_id", "vector") for side in sides)
-    edges = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(lambda a, b: _link(a, b, similarity), "a long, b long")
+    one, other = (side.where("shard <= block").select(*keys, "vec_id", "vector") for side in sides)  # each pair of shards once
+    edges = one.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(lambda a, b: _link(a, b, similarity), "a long, b long")
     groups = connected_components(edges, f"{run_dir}/groups").withColumnRenamed("node", "vec_id")
     members = distinct.join(groups, "vec_id").select("component", "vec_id", "vector", "copies")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
