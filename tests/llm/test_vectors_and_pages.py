@@ -36,6 +36,22 @@ def test_nearest_vectors(spark, vectors, tmp_path):
     assert nearest.nearest_vectors(df.limit(0), df.limit(0), str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize("shard", [nearest.SHARD_VECTORS, 500])
+def test_nearest_of_many_copies_are_those_of_the_smallest_ids(spark, monkeypatch, tmp_path, shard):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", shard)
+    make = np.random.default_rng(6)
+    v = make.normal(size=(2000, 8))
+    v[make.permutation(2000)[:1000]] = 3.3 * np.ones(8) / 7
+    df = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_vectors(df, df.where("vec_id % 20 = 0"), str(tmp_path / "a")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 2000, 20):
+        score = np.einsum("nd,nd->n", v, np.broadcast_to(v[q], v.shape))
+        score[q] = -np.inf
+        assert got[q] == np.lexsort((np.arange(2000), -score))[:20].tolist()
+
+
 def test_near_vectors(spark, vectors, tmp_path):
     label = {k: None if k % 50 == 7 else k % 2 for k in vectors}
     df = spark.createDataFrame([(k, v, label[k]) for k, v in vectors.items()], "vec_id long, embedding array<double>, label int")

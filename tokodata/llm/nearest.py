@@ -1,9 +1,8 @@
-"""Nearest neighbours by inner product from robust-pruned graphs.
+"""Nearest neighbours by inner product.
 
-Vectors are dealt over shards of bounded size, and each shard gets one directed
-graph: greedy searches propose neighbours, and pruning with a relaxed distance
-keeps edges that lead in different directions. Queries, in blocks, walk every
-shard's graph with a beam; the shards' best are merged.
+Vectors are dealt over shards of bounded size. Each block of queries is compared
+with all vectors of a shard by matrix products, which costs less than building
+and searching an index of the shard and misses none; the shards' best are merged.
 """
 
 from __future__ import annotations
@@ -14,76 +13,70 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokodata.llm.batches import read_table
-from tokodata.llm.graphs import beam_search, build_graph
-from tokodata.llm.vectors import SHARD_VECTORS, matrix, unit, usable_vectors
+from tokodata.llm.vectors import SHARD_VECTORS, matrix, usable_vectors
 from tokodata.sources.files import new_run_dir, write_table
 
 NEAREST = 20
-BEAM = 128
 QUERY_BLOCK = 8_192
-SHARD = "dims int, shard int, ids binary, vectors binary, edges binary"
+ROWS = 256  # queries compared with a whole shard at once
+SCORED = 65_536  # candidates scored at once
+SHARD = "dims int, shard int, ids binary, vectors binary"
 
 
-def _index(table: pa.Table) -> pa.Table:
-    """One row for a shard: its vectors in an order independent of the input's, and their graph."""
+def _pack(table: pa.Table, count: int) -> pa.Table:
+    """One row for a shard. Of equal vectors, only the `count` smallest ids can be results, and one more where a query is among them."""
     table = table.sort_by("vec_id")
-    order = np.random.default_rng(0).permutation(len(table))
-    ids, vectors = table["vec_id"].to_numpy()[order], matrix(table)[order]
-    edges = build_graph(_lifted(vectors)).astype(np.int32)
-    row = {"dims": [vectors.shape[1]], "shard": [table["shard"][0].as_py()]}
-    row |= {k: [v.tobytes()] for k, v in (("ids", ids), ("vectors", vectors), ("edges", edges))}
-    return pa.table(row, pa.schema([("dims", pa.int32()), ("shard", pa.int32()), *((k, pa.binary()) for k in ("ids", "vectors", "edges"))]))
+    ids, vectors = table["vec_id"].to_numpy(), matrix(table)
+    same = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.argsort(same, kind="stable")
+    turn = np.arange(len(order)) - np.searchsorted(same[order], same[order])
+    kept = np.sort(order[turn <= count])
+    row = {"dims": [vectors.shape[1]], "shard": [table["shard"][0].as_py()], "ids": [ids[kept].tobytes()], "vectors": [vectors[kept].tobytes()]}
+    return pa.table(row, pa.schema([("dims", pa.int32()), ("shard", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more part, among which the nearest to a query is that of the largest inner product."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    rest = np.sqrt(np.maximum(0, 1 - (lengths / lengths.max()) ** 2))
-    return np.column_stack([vectors / lengths.max(), rest]).astype(np.float32)
-
-
-def _search(index: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+def _search(shard: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     """The `count` nearest vectors of one shard to each query of a block."""
     out = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    if not len(index) or not len(queries):
+    if not len(shard) or not len(queries):
         return out.empty_table()
-    ids = np.frombuffer(index["ids"][0].as_buffer(), dtype=np.int64)
-    vectors = np.frombuffer(index["vectors"][0].as_buffer(), dtype=np.float64).reshape(len(ids), -1)
-    edges = np.frombuffer(index["edges"][0].as_buffer(), dtype=np.int32).reshape(len(ids), -1)
+    ids = np.frombuffer(shard["ids"][0].as_buffer(), dtype=np.int64)
+    vectors = np.frombuffer(shard["vectors"][0].as_buffer(), dtype=np.float64).reshape(len(ids), -1)
     asked, wanted = queries["vec_id"].to_numpy(), matrix(queries)
-    lifted = np.column_stack([unit(wanted), np.zeros(len(wanted))]).astype(np.float32)
-    start = np.linspace(0, len(ids) - 1, min(len(ids), 16)).astype(np.int64)
+    # a product's last digits depend on a vector's place in the matrix, so ties are told by scores computed one by one
+    slack = 1e-12 * np.linalg.norm(vectors, axis=1).max() * np.linalg.norm(wanted, axis=1)
     parts = []
-    for k in range(0, len(asked), 1024):
-        found, _ = beam_search(_lifted(vectors), edges.astype(np.int64), lifted[k : k + 1024], start, beam)
-        query, slot = np.nonzero((found < len(ids)) & (ids[np.minimum(found, len(ids) - 1)] != asked[k : k + 1024, None]))
-        node = found[query, slot]
-        score = np.einsum("nd,nd->n", vectors[node], wanted[k + query])
+    for k in range(0, len(asked), ROWS):
+        rough = wanted[k : k + ROWS] @ vectors.T
+        rough[asked[k : k + ROWS, None] == ids] = -np.inf
+        least = np.partition(rough, -min(count, len(ids)), axis=1)[:, -min(count, len(ids))]
+        query, node = np.nonzero((rough >= (least - slack[k : k + ROWS])[:, None]) & (rough > -np.inf))
+        pieces = [slice(at, at + SCORED) for at in range(0, len(query), SCORED)]
+        score = np.concatenate([np.zeros(0), *(np.einsum("nd,nd->n", vectors[node[p]], wanted[k + query[p]]) for p in pieces)])
         order = np.lexsort((ids[node], -score, query))
         query, node, score = query[order], node[order], score[order]
-        turn = np.arange(len(query)) - np.searchsorted(query, query)
-        best = turn < count
+        best = np.arange(len(query)) - np.searchsorted(query, query) < count
         parts.append(pa.table([asked[k + query[best]], ids[node[best]], score[best]], schema=out))
     return pa.concat_tables(parts)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, run_dir: str, count: int = NEAREST, beam: int = BEAM) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, run_dir: str, count: int = NEAREST) -> DataFrame:
     """The `count` vectors of the largest inner product with each query: query_id, rank, vec_id, score.
 
     Both tables: vec_id and embedding. A query's own vec_id is no candidate;
     ties go to the smaller vec_id. Unusable vectors take no part, and vectors are
-    compared with those of their own length only. Graphs are written under run_dir.
+    compared with those of their own length only. Shards are written under run_dir.
     """
     spark = vectors.sparkSession
     vectors, queries = usable_vectors(vectors, "vec_id"), usable_vectors(queries, "vec_id")
     shards, blocks = max(1, -(-vectors.count() // SHARD_VECTORS)), max(1, -(-queries.count() // QUERY_BLOCK))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    built = vectors.withColumn("shard", deal(shards)).groupBy("dims", "shard").applyInArrow(_index, SHARD)
-    graphs = spark.read.parquet(write_table(built, f"{run_dir}/graphs"))
+    packed = vectors.withColumn("shard", deal(shards)).groupBy("dims", "shard").applyInArrow(lambda table: _pack(table, count), SHARD)
+    packed = spark.read.parquet(write_table(packed, f"{run_dir}/shards"))
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = graphs.withColumn("block", numbers(blocks)).groupBy("dims", "shard", "block")
+    left = packed.withColumn("block", numbers(blocks)).groupBy("dims", "shard", "block")
     right = queries.withColumn("block", deal(blocks)).withColumn("shard", numbers(shards)).groupBy("dims", "shard", "block")
-    found = left.cogroup(right).applyInArrow(lambda a, b: _search(a, b, count, beam), "query_id long, vec_id long, score double")
+    found = left.cogroup(right).applyInArrow(lambda a, b: _search(a, b, count), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
