@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tokodata.llm.text import text_slices
@@ -26,8 +27,8 @@ def append_columns(
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema if f.name.lower() not in new]
-    source = "__text"
-    table = df.select(*[f"`{f.name}`" for f in kept], df[text].alias(source))
+    plain = [f"c{k}" for k in range(len(kept))]  # Python workers are not given names with dots
+    table = df.select(*(F.col(f"`{f.name}`").alias(c) for f, c in zip(kept, plain)), F.col(f"`{text}`").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,6 +38,9 @@ def append_columns(
             for begin, end in [x[:2] for x in text_slices(texts)] if sliced else [(0, len(texts))]:
                 part = batch.slice(begin, end - begin)
                 columns = [*part.columns[:-1], *compute(part.column(part.num_columns - 1))]
-                yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), *fields.names])
+                yield pa.RecordBatch.from_arrays(columns, [*plain, *new_names])
 
-    return table.mapInArrow(run, StructType([*kept, *(StructField(f.name, f.dataType) for f in fields)]))
+    new_names = [f"n{k}" for k in range(len(fields))]
+    types = [*(f.dataType for f in kept), *(f.dataType for f in fields)]
+    result = StructType([StructField(name, kind) for name, kind in zip([*plain, *new_names], types)])
+    return table.mapInArrow(run, result).toDF(*(f.name for f in kept), *fields.names)
