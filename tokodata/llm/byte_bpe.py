@@ -30,7 +30,8 @@ from tokodata.llm.text import text_slices
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 32 << 20  # text whose words are numbered together; a longer text is a block of its own
 SPLIT_BYTES = 1 << 19  # text split at once
-ENCODED_ROWS = 250_000  # words encoded between two results
+PLACE_BYTES = 1 << 17  # positions put together at once
+ENCODED_ROWS = 100_000  # words encoded between two results
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -61,14 +62,14 @@ def unpack_numbers(packed: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _bytes_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The bytes of a binary column, row after row."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8)
+def _numbers_of(column: pa.ChunkedArray) -> np.ndarray:
+    """The packed numbers of all rows."""
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(unpack_numbers(np.frombuffer(x, dtype=np.uint8)) for x in column.to_pylist())])
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _number_block(rows: list[pa.Array], parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[int, pa.Array, pa.Array, pa.Array]:
@@ -76,19 +77,20 @@ def _number_block(rows: list[pa.Array], parts: list[tuple[pa.Array, np.ndarray]]
 
     parts: the words of some rows, and how many each row has.
     """
-    coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
-    used = coded.indices.to_numpy()
-    order = np.argsort(-np.bincount(used, minlength=len(coded.dictionary)), kind="stable")
+    coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().chunks  # all with the whole dictionary
+    words = coded[-1].dictionary
+    used = [chunk.indices.to_numpy() for chunk in coded]
+    order = np.argsort(-sum(np.bincount(x, minlength=len(words)) for x in used), kind="stable")
     number = np.empty(len(order), dtype=np.int64)
     number[order] = np.arange(len(order))  # frequent words have small numbers
-    packed, end = pack_numbers(number[used])
-    last = np.cumsum(np.concatenate([[0], *(counts for _, counts in parts)]))
-    places = _binary(packed, np.concatenate([[0], end])[last])
-    words = coded.dictionary.take(pa.array(order))
-    digest = hashlib.blake2b(last, digest_size=8)
-    for texts, _ in parts:
-        digest.update(texts.buffers()[2])
-    return int.from_bytes(digest.digest(), "little", signed=True), pa.concat_arrays(rows), places, words
+    places, digest = [], hashlib.blake2b(digest_size=8)
+    for (text, counts), numbers in zip(parts, used, strict=True):  # small arrays, since memory is slow to get
+        packed, end = pack_numbers(number[numbers])
+        places.append(_binary(packed, np.append(0, end)[np.append(0, np.cumsum(counts))]))
+        digest.update(counts)
+        digest.update(text.buffers()[2])
+    key = int.from_bytes(digest.digest(), "little", signed=True)
+    return key, pa.concat_arrays(rows), pa.concat_arrays(places), words.take(pa.array(order))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array, pa.Array]]:
@@ -113,12 +115,12 @@ def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, places, _ in _blocks(batches):
             key = pa.array(np.full(len(rows), block))
-            yield pa.RecordBatch.from_arrays([key, rows, places.cast(pa.binary())], ["block", "row", "places"])
+            yield pa.RecordBatch.from_arrays([key, rows, places], ["block", "row", "places"])
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _, words in _blocks(batches):
             key, number = np.full(len(words), block), np.arange(len(words), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number), words.cast(pa.binary())], ["block", "number", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number), words], ["block", "number", "word"])
 
     row = texts.schema["row"]
     placed = texts.mapInArrow(positions, StructType([StructField("block", LongType()), row, StructField("places", BinaryType())]))
@@ -176,19 +178,22 @@ def _encode_words(words: DataFrame, content: str) -> DataFrame:
 
 def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's texts, each word's ids in place of its number."""
-    numbers, counts, flat = (unpack_numbers(_bytes_of(words[name])) for name in ("numbers", "lengths", "ids"))
+    numbers, counts, flat = (_numbers_of(words[name]) for name in ("numbers", "lengths", "ids"))
     length = np.zeros(int(numbers.max()) + 1 if len(numbers) else 0, dtype=np.int64)
     begin = np.zeros(len(length), dtype=np.int64)
     length[numbers], begin[numbers] = counts, np.cumsum(counts) - counts
-    places = unpack_numbers(_bytes_of(texts["places"]))
-    if len(places) and (places.max() >= len(length) or not length[places].all()):
-        raise RuntimeError("the texts changed between two reads of them; store them before they are encoded")
-    size = length[places]
-    end = np.concatenate([[0], np.cumsum(size)])
-    ids = flat[np.repeat(begin[places] - end[:-1], size) + np.arange(end[-1])].astype(np.int32)
-    words_of = [int((np.frombuffer(x, dtype=np.uint8) < 128).sum()) for x in texts["places"].to_pylist()]
-    offsets = end[np.concatenate([[0], np.cumsum(words_of, dtype=np.int64)])]
-    return texts.select(["row"]).append_column("ids", pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)))
+    parts = []
+    places = pa.concat_arrays(texts["places"].chunks) if len(texts) else pa.array([], pa.binary())
+    for row, end, packed, offsets in text_slices(places, PLACE_BYTES):
+        numbers = unpack_numbers(packed)
+        if len(numbers) and (numbers.max() >= len(length) or not length[numbers].all()):
+            raise RuntimeError("the texts changed between two reads of them; store them before they are encoded")
+        size = length[numbers]
+        last = np.append(0, np.cumsum(size))
+        ids = flat[np.repeat(begin[numbers] - last[:-1], size) + np.arange(last[-1])].astype(np.int32)
+        rows = last[np.append(0, np.cumsum(packed < 128))[offsets]]
+        parts.append(pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids)))
+    return texts.select(["row"]).append_column("ids", pa.chunked_array(parts, pa.list_(pa.int32())))
 
 
 def encode_texts(docs: DataFrame, content: str, text: str = "text") -> DataFrame:
@@ -213,11 +218,11 @@ def decode_ids(df: DataFrame, content: str, ids: str = "ids") -> DataFrame:
 
     def decode(rows: pa.Array) -> list[pa.Array]:
         ranks = _encoding(content)[0]
-        table = pa.array([token for token, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.large_binary())
+        table = pa.array([token for token, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.binary())
         offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
         tokens = table.take(rows.flatten())  # joined by position; their bytes lie back to back
-        ends = np.frombuffer(tokens.buffers()[1], dtype=np.int64)[: len(tokens) + 1]
-        return [_binary(np.frombuffer(tokens.buffers()[2] or b"", dtype=np.uint8), ends[offsets]).cast(pa.binary())]
+        ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[: len(tokens) + 1]
+        return [_binary(np.frombuffer(tokens.buffers()[2] or b"", dtype=np.uint8), ends[offsets])]
 
     return append_columns(df, ids, StructType([StructField("decoded", BinaryType())]), decode)
 
