@@ -40,14 +40,14 @@ def test_ids_and_bytes_equal_the_library(spark, tmp_path, vocabulary, monkeypatc
     assert got.columns == ["block", "a.b", "ids", "decoded"]
     library = Encoding("library", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
     expected = [(k // 2, "kept", library.encode_ordinary(t or ""), (t or "").encode()) for k, t in enumerate(texts)]
-    assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in got.collect()) == sorted(expected)
+    assert sorted((r[0], r[1], np.frombuffer(r[2], dtype="<u4").tolist(), bytes(r[3])) for r in got.collect()) == sorted(expected)
 
 
 def test_no_texts(spark, tmp_path, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(none, vocabulary).collect() == []
     blank = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert sorted(map(tuple, encode_texts(blank, vocabulary).collect())) == [(1, []), (2, [])]
+    assert sorted(map(tuple, encode_texts(blank, vocabulary).collect())) == [(1, b""), (2, b"")]
 
 
 def test_packed_numbers_return():

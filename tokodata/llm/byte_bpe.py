@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tiktoken import Encoding
 
 from tokodata.llm.batches import append_columns, read_table
@@ -28,12 +28,15 @@ from tokodata.llm.pretokens import piece_starts
 from tokodata.llm.text import text_slices
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 32 << 20  # text whose words are numbered together; a longer text is a block of its own
+BLOCK_BYTES = 24 << 20  # text whose words are numbered together; a longer text is a block of its own
 SPLIT_BYTES = 1 << 19  # text split at once
 PLACE_BYTES = 1 << 17  # positions put together at once
 ENCODED_ROWS = 100_000  # words encoded between two results
 
 
+ID = np.dtype("<u4")  # ids are stored one after the other, four bytes each
+
+
 def read_ranks(content: str) -> dict[bytes, int]:
     """The tokens' bytes and ids in a rank file."""
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
@@ -77,15 +80,16 @@ def _number_block(rows: list[pa.Array], parts: list[tuple[pa.Array, np.ndarray]]
 
     parts: the words of some rows, and how many each row has.
     """
-    coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().chunks  # all with the whole dictionary
-    words = coded[-1].dictionary
+    coded = pa.chunked_array([words for words, _ in parts if len(words)], pa.binary()).dictionary_encode().chunks
+    words = coded[-1].dictionary if coded else pa.array([], pa.binary())  # each chunk has the whole dictionary
     used = [chunk.indices.to_numpy() for chunk in coded]
-    order = np.argsort(-sum(np.bincount(x, minlength=len(words)) for x in used), kind="stable")
+    order = np.argsort(-sum((np.bincount(x, minlength=len(words)) for x in used), np.zeros(len(words), dtype=np.int64)), kind="stable")
     number = np.empty(len(order), dtype=np.int64)
     number[order] = np.arange(len(order))  # frequent words have small numbers
     places, digest = [], hashlib.blake2b(digest_size=8)
-    for (text, counts), numbers in zip(parts, used, strict=True):  # small arrays, since memory is slow to get
-        packed, end = pack_numbers(number[numbers])
+    chunks = iter(used)
+    for text, counts in parts:  # small arrays, since memory is slow to get
+        packed, end = pack_numbers(number[next(chunks)] if len(text) else number[:0])
         places.append(_binary(packed, np.append(0, end)[np.append(0, np.cumsum(counts))]))
         digest.update(counts)
         digest.update(text.buffers()[2])
@@ -109,18 +113,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
         yield _number_block(rows, parts)
 
 
+def _in_pieces(columns: list[pa.Array], names: list[str], rows: int) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_arrays(columns, names)
+    return (whole.slice(k, rows) for k in range(0, len(whole), rows))
+
+
 def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with their words' numbers in order, and each block's words."""
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, places, _ in _blocks(batches):
             key = pa.array(np.full(len(rows), block))
-            yield pa.RecordBatch.from_arrays([key, rows, places], ["block", "row", "places"])
+            yield from _in_pieces([key, rows, places], ["block", "row", "places"], 1_000)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _, words in _blocks(batches):
             key, number = np.full(len(words), block), np.arange(len(words), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(number), words], ["block", "number", "word"])
+            yield from _in_pieces([pa.array(key), pa.array(number), words], ["block", "number", "word"], 50_000)
 
     row = texts.schema["row"]
     placed = texts.mapInArrow(positions, StructType([StructField("block", LongType()), row, StructField("places", BinaryType())]))
@@ -190,14 +199,14 @@ def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
             raise RuntimeError("the texts changed between two reads of them; store them before they are encoded")
         size = length[numbers]
         last = np.append(0, np.cumsum(size))
-        ids = flat[np.repeat(begin[numbers] - last[:-1], size) + np.arange(last[-1])].astype(np.int32)
+        ids = flat[np.repeat(begin[numbers] - last[:-1], size) + np.arange(last[-1])].astype(ID)
         rows = last[np.append(0, np.cumsum(packed < 128))[offsets]]
-        parts.append(pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids)))
-    return texts.select(["row"]).append_column("ids", pa.chunked_array(parts, pa.list_(pa.int32())))
+        parts.append(_binary(ids.view(np.uint8), rows * ids.itemsize))
+    return texts.select(["row"]).append_column("ids", pa.chunked_array(parts, pa.binary()))
 
 
 def encode_texts(docs: DataFrame, content: str, text: str = "text") -> DataFrame:
-    """Put `ids`, the tokens of the whole text, in place of the text column.
+    """Put `ids`, the tokens of the whole text as little-endian 32-bit numbers, in place of the text column.
 
     content: that of a rank file. A null or empty text gives no ids; repeated
     rows and all other columns stay, except one named ids. The docs are read
@@ -208,7 +217,7 @@ def encode_texts(docs: DataFrame, content: str, text: str = "text") -> DataFrame
     texts = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text}`").alias("text"))
     placed, words = _split(texts)
     encoded = _encode_words(words, content)
-    schema = StructType([texts.schema["row"], StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([texts.schema["row"], StructField("ids", BinaryType())])
     whole = placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_put_together, schema)
     return whole.select("row.*", "ids")
 
@@ -217,25 +226,20 @@ def decode_ids(df: DataFrame, content: str, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes of each row's tokens one after the other; null ids count as none."""
 
     def decode(rows: pa.Array) -> list[pa.Array]:
-        ranks = _encoding(content)[0]
+        ranks, parts = _encoding(content)[0], []
         table = pa.array([token for token, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.binary())
-        offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
-        tokens = table.take(rows.flatten())  # joined by position; their bytes lie back to back
-        ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[: len(tokens) + 1]
-        return [_binary(np.frombuffer(tokens.buffers()[2] or b"", dtype=np.uint8), ends[offsets])]
+        for _, _, data, offsets in text_slices(rows, SPLIT_BYTES):
+            tokens = table.take(pa.array(data.view(ID)))  # joined by position; their bytes lie back to back
+            ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[: len(tokens) + 1]
+            parts.append(_binary(np.frombuffer(tokens.buffers()[2] or b"", dtype=np.uint8), ends[offsets // ID.itemsize]))
+        return [pa.concat_arrays(parts)]
 
     return append_columns(df, ids, StructType([StructField("decoded", BinaryType())]), decode)
 
 
-def _digest_ids(rows: pa.Array) -> list[pa.Array]:
-    offsets = 4 * np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
-    data = memoryview(np.ascontiguousarray(rows.flatten().to_numpy(), dtype="<u4")).cast("B")
-    return [pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])], pa.string())]
-
-
 def run_encode_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's number of tokens, with digests of its ids (as 32-bit numbers) and of the bytes decoded from them."""
+    """Every document's number of tokens, with digests of its ids and of the bytes decoded from them."""
     docs, content = read_table(spark, folder, "documents").select("doc_id", "text"), read_vocabulary(VOCABULARY)
     decoded = decode_ids(encode_texts(docs, content), content)
-    digested = append_columns(decoded, "ids", StructType([StructField("ids_sha256", StringType())]), _digest_ids)
-    return digested.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("ids", "decoded")]
+    return decoded.select("doc_id", F.floor(F.octet_length("ids") / ID.itemsize).alias("n_tokens"), *digests)
