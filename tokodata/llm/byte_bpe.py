@@ -111,6 +111,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
             size += len(data)
     if parts:
         yield _number_block(rows, parts)
+    del rows, parts
+    pa.default_memory_pool().release_unused()  # the Python worker stays for later tasks
 
 
 def _in_pieces(columns: list[pa.Array], names: list[str], rows: int) -> Iterator[pa.RecordBatch]:
@@ -202,6 +204,7 @@ def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
         ids = flat[np.repeat(begin[numbers] - last[:-1], size) + np.arange(last[-1])].astype(ID)
         rows = last[np.append(0, np.cumsum(packed < 128))[offsets]]
         parts.append(_binary(ids.view(np.uint8), rows * ids.itemsize))
+    pa.default_memory_pool().release_unused()
     return texts.select(["row"]).append_column("ids", pa.chunked_array(parts, pa.binary()))
 
 
