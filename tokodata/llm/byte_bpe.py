@@ -2,7 +2,7 @@
 
 Texts are split into words with their positions. Within a block of texts, a word
 goes by its number, so that a position costs a byte or two and each distinct
-word leaves the block once. All blocks' words are then shuffled by word and
+word leaves the block once. All blocks' words are then shuffled by hash and
 encoded, each distinct one a single time however many blocks hold it. The ids
 join their block again by word number and are put together by position.
 Decoding looks every id up in the table of tokens' bytes.
@@ -25,13 +25,17 @@ from tiktoken import Encoding
 from tokodata.llm.batches import append_columns, read_table
 from tokodata.llm.bpe import read_vocabulary
 from tokodata.llm.pretokens import piece_starts
-from tokodata.llm.text import text_slices
+from tokodata.llm.text import RangeHashes, text_slices
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 24 << 20  # text whose words are numbered together; a longer text is a block of its own
 SPLIT_BYTES = 1 << 19  # text split at once
 PLACE_BYTES = 1 << 17  # positions put together at once
-ENCODED_ROWS = 100_000  # words encoded between two results
+WORD_ROWS = 200_000  # of a block's words dealt over buckets at once
+HASHED_WORDS = 10_000  # at once
+BUCKETS = 1024  # parts of the distinct words; a task remembers those of one at a time
+CODED_ROWS = 500  # of dealt words encoded at once
+WORDS = "numbers binary, lengths binary, words binary"
 
 
 ID = np.dtype("<u4")  # ids are stored one after the other, four bytes each
@@ -65,16 +69,26 @@ def unpack_numbers(packed: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _numbers_of(column: pa.ChunkedArray) -> np.ndarray:
-    """The packed numbers of all rows."""
-    return np.concatenate([np.zeros(0, dtype=np.int64), *(unpack_numbers(np.frombuffer(x, dtype=np.uint8)) for x in column.to_pylist())])
-
-
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, row after row, and where each row begins and the last one ends."""
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def unpack_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The packed numbers of all rows, and how many each row has."""
+    numbers, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for _, _, packed, offsets in text_slices(column, PLACE_BYTES):
+        numbers.append(unpack_numbers(packed))
+        counts.append(np.diff(np.append(0, np.cumsum(packed < 128))[offsets]))
+    return np.concatenate(numbers), np.concatenate(counts)
+
+
 def _number_block(rows: list[pa.Array], parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[int, pa.Array, pa.Array, pa.Array]:
     """A block's key, which follows from its content; its rows, their word numbers, and the words by number.
 
@@ -120,6 +134,23 @@ def _in_pieces(columns: list[pa.Array], names: list[str], rows: int) -> Iterator
     return (whole.slice(k, rows) for k in range(0, len(whole), rows))
 
 
+def _deal_words(block: int, first: int, words: pa.Array) -> pa.RecordBatch:
+    """Some words of a block, numbered from `first`, by bucket: one row for those whose hashes fall into the same."""
+    hashes = []
+    for k in range(0, len(words), HASHED_WORDS):
+        data, ends = _flat(words.slice(k, HASHED_WORDS))
+        hashes.append(RangeHashes.of_bytes(data).between(ends[:-1], ends[1:]))
+    bucket = (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+    data, ends = _flat(words.take(pa.array(order)))
+    columns = [pa.array(bucket[order[edges[:-1]]]), pa.array(np.full(len(edges) - 1, block))]
+    for numbers in (first + order, np.diff(ends)):
+        packed, last = pack_numbers(numbers)
+        columns.append(_binary(packed, np.append(0, last)[edges]))
+    return pa.RecordBatch.from_arrays([*columns, _binary(data, ends[edges])], ["bucket", "block", "numbers", "lengths", "words"])
+
+
 def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with their words' numbers in order, and each block's words."""
 
@@ -130,12 +161,12 @@ def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _, words in _blocks(batches):
-            key, number = np.full(len(words), block), np.arange(len(words), dtype=np.int32)
-            yield from _in_pieces([pa.array(key), pa.array(number), words], ["block", "number", "word"], 50_000)
+            for first in range(0, len(words), WORD_ROWS):
+                yield _deal_words(block, first, words.slice(first, WORD_ROWS))
 
     row = texts.schema["row"]
     placed = texts.mapInArrow(positions, StructType([StructField("block", LongType()), row, StructField("places", BinaryType())]))
-    return placed, texts.mapInArrow(distinct, "block long, number int, word binary")
+    return placed, texts.mapInArrow(distinct, f"bucket int, block long, {WORDS}")
 
 
 _encodings: dict[int, tuple[dict[bytes, int], Encoding]] = {}
@@ -151,45 +182,39 @@ def _encoding(content: str) -> tuple[dict[bytes, int], Encoding]:
 
 
 def _encode_words(words: DataFrame, content: str) -> DataFrame:
-    """Encode each distinct word once: for each block, word numbers, their numbers of ids, and the ids."""
-
-    def pack(rows: pa.Table, known: dict[bytes, list[int]], encode: Encoding) -> Iterator[pa.RecordBatch]:
-        coded = pa.concat_arrays(rows["word"].chunks).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = [known[w] if w in known else encode.encode_ordinary(w.decode()) for w in distinct]
-        known.clear()
-        known[distinct[-1]] = ids[-1]  # the next rows may begin with the same word
-        used, block = coded.indices.to_numpy(), rows["block"].to_numpy()
-        order = np.argsort(block, kind="stable")
-        edges = np.append(np.flatnonzero(np.diff(block[order], prepend=block[order[0]] - 1)), len(order))
-        number = rows["number"].to_numpy().astype(np.int64)
-        packed = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            own = [ids[k] for k in used[order[a:b]]]
-            lengths = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
-            flat = np.fromiter(chain.from_iterable(own), dtype=np.int64, count=int(lengths.sum()))
-            packed.append([pack_numbers(x)[0].tobytes() for x in (number[order[a:b]], lengths, flat)])
-        columns = [pa.array(block[order[edges[:-1]]]), *(pa.array(column, pa.binary()) for column in zip(*packed))]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "numbers", "lengths", "ids"])
+    """Encode each distinct word once: the same rows with ids in place of words, and `lengths` the ids of each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known, waiting, count = _encoding(content)[1], {}, [], 0
-        for batch in batches:
-            waiting.append(batch)
-            count += len(batch)
-            if count >= ENCODED_ROWS:
-                yield from pack(pa.Table.from_batches(waiting), known, encode)
-                waiting, count = [], 0
-        if count:
-            yield from pack(pa.Table.from_batches(waiting), known, encode)
-
-    shuffled = words.repartition("word").sortWithinPartitions("word")
-    return shuffled.mapInArrow(run, "block long, numbers binary, lengths binary, ids binary")
+        encode, known, current = _encoding(content)[1].encode_ordinary, {}, None
+        for batch in (whole.slice(k, CODED_ROWS) for whole in batches for k in range(0, len(whole), CODED_ROWS)):
+            lengths, counts = unpack_column(batch["lengths"])
+            data, _ = _flat(batch["words"])
+            text, ends, found = data.tobytes(), np.cumsum(lengths).tolist(), []
+            edges = np.append(0, np.cumsum(counts)).tolist()
+            for row, bucket in enumerate(batch["bucket"].to_pylist()):
+                if bucket != current:  # no later row has these words
+                    known, current = {}, bucket
+                for k in range(edges[row], edges[row + 1]):
+                    word = text[ends[k - 1] if k else 0 : ends[k]]
+                    if word not in known:
+                        known[word] = encode(word.decode())
+                    found.append(known[word])
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            columns = []
+            for numbers, last in ((sizes, edges), (np.fromiter(chain.from_iterable(found), dtype=np.int64), np.append(0, np.cumsum(sizes))[edges])):
+                packed, end = pack_numbers(numbers)
+                columns.append(_binary(packed, np.append(0, end)[last]))
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["numbers"], *columns], ["block", "numbers", "lengths", "words"])
+
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, f"block long, {WORDS}")
 
 
 def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's texts, each word's ids in place of its number."""
-    numbers, counts, flat = (_numbers_of(words[name]) for name in ("numbers", "lengths", "ids"))
+    numbers, counts, flat = (
+        np.concatenate([np.zeros(0, dtype=np.int64), *(unpack_column(chunk)[0] for chunk in words[name].chunks)])
+        for name in ("numbers", "lengths", "words")
+    )
     length = np.zeros(int(numbers.max()) + 1 if len(numbers) else 0, dtype=np.int64)
     begin = np.zeros(len(length), dtype=np.int64)
     length[numbers], begin[numbers] = counts, np.cumsum(counts) - counts
@@ -226,7 +251,10 @@ def encode_texts(docs: DataFrame, content: str, text: str = "text") -> DataFrame
 
 
 def decode_ids(df: DataFrame, content: str, ids: str = "ids") -> DataFrame:
-    """Add `decoded`, the bytes of each row's tokens one after the other; null ids count as none."""
+    """Add `decoded`, the bytes of each row's tokens one after the other; null ids count as none.
+
+    ids: the column of ids; one named `decoded` itself is replaced.
+    """
 
     def decode(rows: pa.Array) -> list[pa.Array]:
         ranks, parts = _encoding(content)[0], []
@@ -243,6 +271,7 @@ def decode_ids(df: DataFrame, content: str, ids: str = "ids") -> DataFrame:
 def run_encode_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes decoded from them."""
     docs, content = read_table(spark, folder, "documents").select("doc_id", "text"), read_vocabulary(VOCABULARY)
-    decoded = decode_ids(encode_texts(docs, content), content)
-    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("ids", "decoded")]
-    return decoded.select("doc_id", F.floor(F.octet_length("ids") / ID.itemsize).alias("n_tokens"), *digests)
+    count = F.floor(F.octet_length("ids") / ID.itemsize).alias("n_tokens")
+    coded = encode_texts(docs, content).select("doc_id", count, F.sha2("ids", 256).alias("ids_sha256"), F.col("ids").alias("decoded"))
+    decoded = decode_ids(coded, content, ids="decoded")
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
