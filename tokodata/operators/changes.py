@@ -169,25 +169,29 @@ def _values_ok(spec: TableSpec, fields: Column) -> Column:
 # ---------------------------------------------------------------- prefix scan
 
 
-def last_event_before(df: DataFrame, keys: list[str], order: str, event: str, bucket: int = SEQ_BUCKET) -> DataFrame:
-    """Add `prior`: the last non-null `event` strictly before each row in `order`, per `keys`.
+def last_values_before(df: DataFrame, keys: list[str], order: str, columns: dict[str, str], bucket: int = SEQ_BUCKET) -> DataFrame:
+    """For each column -> name, add `name`: the column's last non-null value strictly before each row in `order`, per `keys`.
 
     Level one scans within (keys, order range); level two carries the last
-    event of earlier ranges forward over one summary row per (keys, range).
+    values of earlier ranges forward over one summary row per (keys, range).
     """
     staged = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
     within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_prior_in", F.last(F.col(event), ignorenulls=True).over(within))
+    staged = staged.select("*", *(F.last(F.col(c), ignorenulls=True).over(within).alias(f"_in_{c}") for c in columns))
     summary = staged.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.col(event), F.when(F.col(event).isNotNull(), F.col(order))).alias("_last")
+        *(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in columns)
     )
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
-    return (
-        staged.join(carry, [*keys, "_bucket"], "left")
-        .withColumn("prior", F.coalesce("_prior_in", "_carry"))
-        .drop("_bucket", "_prior_in", "_carry")
+    carry = summary.select(
+        *keys, "_bucket", *(F.last(f"_last_{c}", ignorenulls=True).over(across).alias(f"_carry_{c}") for c in columns)
     )
+    joined = staged.join(carry, [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, *(F.coalesce(f"_in_{c}", f"_carry_{c}").alias(name) for c, name in columns.items()))
+
+
+def last_event_before(df: DataFrame, keys: list[str], order: str, event: str, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Add `prior`: the last non-null `event` strictly before each row in `order`, per `keys`."""
+    return last_values_before(df, keys, order, {event: "prior"}, bucket)
 
 
 # ---------------------------------------------------------------- classification and statuses
