@@ -211,10 +211,13 @@ def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     share.
     """
     spark = docs.sparkSession
-    docs = docs.drop("marks", "n_words", "n_removed")
-    columns = docs.columns
-    docs = docs.withColumn("__row", F.xxhash64("doc_id", "text"))  # tells rows apart even where ids repeat
-    texts = docs.select(F.col("__row").alias("doc_id"), "text")
+    columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    # plain names, which none of the job's own has, until the end
+    plain = ["text" if c.lower() == "text" else f"c{k}" for k, c in enumerate(columns)]
+    docs = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in zip(columns, plain)))
+    doc_id = next(name for c, name in zip(columns, plain) if c.lower() == "doc_id")
+    docs = docs.withColumn("row", F.xxhash64(doc_id, "text"))  # tells rows apart even where ids repeat
+    texts = docs.select(F.col("row").alias("doc_id"), "text")
     fragments = spark.read.parquet(write_table(_fragments_of(texts), f"{run_dir}/fragments"))
     place = F.struct("doc_id", "start", "windows")
     distinct = fragments.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
@@ -225,8 +228,8 @@ def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     found = _with_words(samples, texts).repartition(shards, "anchor").mapInArrow(_search_shard, "anchor long, content long, found long")
     found = spark.read.parquet(write_table(found.where("found != 0"), f"{run_dir}/found"))
     marks = fragments.join(found, ["anchor", "content"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "found")).alias("marks"))
-    marked = docs.join(marks.withColumnRenamed("doc_id", "__row"), "__row", "left").drop("__row")
-    return _remove_marked(marked).select(*columns, "n_words", "n_removed")
+    marked = docs.join(marks.withColumnRenamed("doc_id", "row"), "row", "left").drop("row")
+    return _remove_marked(marked).select(*plain, "n_words", "n_removed").toDF(*columns, "n_words", "n_removed")
 
 
 def run_remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,7 +126,7 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") ->
                 out[k] = "".join([*parts, out[k][done:]])
         return [pa.array(out, pa.string())]
 
-    return append_columns(df, text, StructType([StructField(text, StringType())]), redact).select(df.columns)
+    return append_columns(df, text, StructType([StructField(text, StringType())]), redact).select(*(f"`{c}`" for c in df.columns))
 
 
 def _joined(spans: F.Column) -> F.Column:
