@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("score < 0.5").select("document.*")
 
 
+def _quoted(columns: list[str]) -> list[str]:
+    return [f"`{c}`" for c in columns]
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
+    """Keep one document, that of the smallest id, of each group of near duplicates, and one row of a repeated one."""
+    if docs.groupBy("doc_id").count().where("count > 1").take(1):
+        docs = spark.read.parquet(write_table(docs.dropDuplicates(["doc_id", "text"]), new_run_dir(spark, "distinct-documents")))
     groups = minhash.group_near_duplicates(docs, new_run_dir(spark, "near-duplicates"), percent=NEAR)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*_quoted(docs.columns))
 
 
 def _with_length(cleaned: DataFrame, columns: list[str]) -> DataFrame:
