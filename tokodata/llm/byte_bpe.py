@@ -14,6 +14,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,13 @@ from tiktoken import Encoding
 from tokodata.llm.batches import append_columns, read_table
 from tokodata.llm.bpe import read_vocabulary
 from tokodata.llm.pretokens import piece_starts
-from tokodata.llm.text import RangeHashes, text_slices
+from tokodata.llm.text import text_slices
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 24 << 20  # text whose words are numbered together; a longer text is a block of its own
+BLOCK_BYTES = 16 << 20  # text whose words are numbered together; a longer text is a block of its own
 SPLIT_BYTES = 1 << 19  # text split at once
 PLACE_BYTES = 1 << 17  # positions put together at once
-WORD_ROWS = 200_000  # of a block's words dealt over buckets at once
-HASHED_WORDS = 10_000  # at once
+WORD_ROWS = 100_000  # of a block's words dealt over buckets at once
 BUCKETS = 1024  # parts of the distinct words; a task remembers those of one at a time
 CODED_ROWS = 500  # of dealt words encoded at once
 WORDS = "numbers binary, lengths binary, words binary"
@@ -136,15 +136,11 @@ def _in_pieces(columns: list[pa.Array], names: list[str], rows: int) -> Iterator
 
 def _deal_words(block: int, first: int, words: pa.Array) -> pa.RecordBatch:
     """Some words of a block, numbered from `first`, by bucket: one row for those whose hashes fall into the same."""
-    hashes = []
-    for k in range(0, len(words), HASHED_WORDS):
-        data, ends = _flat(words.slice(k, HASHED_WORDS))
-        hashes.append(RangeHashes.of_bytes(data).between(ends[:-1], ends[1:]))
-    bucket = (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int32)
+    bucket = np.fromiter(map(crc32, words.to_pylist()), dtype=np.uint32, count=len(words)).astype(np.int64) % BUCKETS
     order = np.argsort(bucket, kind="stable")
     edges = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
     data, ends = _flat(words.take(pa.array(order)))
-    columns = [pa.array(bucket[order[edges[:-1]]]), pa.array(np.full(len(edges) - 1, block))]
+    columns = [pa.array(bucket[order[edges[:-1]]], pa.int32()), pa.array(np.full(len(edges) - 1, block))]
     for numbers in (first + order, np.diff(ends)):
         packed, last = pack_numbers(numbers)
         columns.append(_binary(packed, np.append(0, last)[edges]))
