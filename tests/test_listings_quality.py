@@ -174,3 +174,11 @@ def test_search_terms_match_sql(spark, request, folder, terms):
         " WHERE " + " AND ".join(conds) if conds else ""
     )
     assert_matches_sql(L.search_products(Warehouse.load(spark, path), **terms), sql, path)
+
+
+def test_search_can_tell_case_apart(spark):
+    wh = small_warehouse(spark)
+    found = lambda **terms: {r.product_id for r in L.search_products(wh, **terms).collect()}
+    assert found(product_name="usb") == {"P3", "P5"}
+    assert found(product_name="usb", case_sensitive=True) == {"P3"}
+    assert found(product_name="USB", brand="Core", case_sensitive=True) == {"P5"}

@@ -34,16 +34,14 @@ def resolve_year(wh: Warehouse, year):
 FACTS = ("fact_sales", "fact_shipment", "fact_rating")
 
 
-def year_slice(spark: SparkSession, wh: Warehouse, year: int, target: str) -> Warehouse:
-    """The warehouse with each fact cut to the lines of that year's orders, written once under target.
+def year_slice(spark: SparkSession, wh: Warehouse, year: int | None, target: str) -> Warehouse:
+    """The warehouse with each fact cut to that year's orders (all if None) and given their dates, written under target.
 
     Facts are not stored by order date, so every panel would otherwise scan
-    each fact in full; the slice is written as one semi-join per fact and the
-    panels then read only the year's rows.
+    each fact in full and join it to the orders; this way both happen once.
     """
-    year_orders = reports.orders(wh, year).select("order_id")
     written = write_concurrently(
-        {name: (wh.table(name).join(year_orders, "order_id", "left_semi"), f"{target}/{name}") for name in FACTS}
+        {name: (reports.with_order_date(wh, wh.table(name), year), f"{target}/{name}") for name in FACTS}
     )
     return wh.replace(**{name: read_back(spark, loc) for name, loc in written.items()})
 
@@ -60,11 +58,11 @@ def dashboard(
 ) -> dict[str, DataFrame]:
     """The nine dashboard panels for one period.
 
-    With `slice_dir`, the year's fact rows are first written there and all
-    panels read that slice (worth it when a year is a small part of the facts).
+    With `slice_dir`, the period's fact rows are first joined to their orders
+    and written there, and all panels read that slice.
     """
     y = resolve_year(wh, year)
-    if slice_dir is not None and y is not None:
+    if slice_dir is not None:
         wh = year_slice(wh.table("dim_order").sparkSession, wh, y, slice_dir)
     return {
         "kpis": reports.sales_kpis(wh, y),
@@ -139,7 +137,7 @@ def nightly_refresh(spark: SparkSession, path: str, target: str) -> DataFrame:
 
 
 def run_dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
-    return stacked(dashboard(Warehouse.load(spark, path)))
+    return stacked(dashboard(Warehouse.load(spark, path), slice_dir=new_run_dir(spark, "dashboard")))
 
 
 def run_nightly_warehouse_refresh(spark: SparkSession, path: str) -> DataFrame:

@@ -32,8 +32,11 @@ def search_products(
     product_name: str | None = None,
     brand: str | None = None,
     subcategory_id: str | None = None,
+    case_sensitive: bool = False,
 ) -> DataFrame:
-    """Products whose columns contain every given term, case ignored; all products without terms.
+    """Products whose columns contain every given term; all products without terms.
+
+    Case is ignored unless `case_sensitive`, for databases that tell it apart.
 
     Terms are trimmed and an empty term is no filter; a null column never matches.
     """
@@ -45,8 +48,8 @@ def search_products(
         term = str(term).strip()
         if not term:
             continue
-        pattern = F.lower(F.lit(like_contains(term)))
-        result = result.where(F.col(column).isNotNull() & F.like(F.lower(F.col(column)), pattern))
+        spelled = (lambda c: c) if case_sensitive else F.lower
+        result = result.where(F.col(column).isNotNull() & F.like(spelled(F.col(column)), spelled(F.lit(like_contains(term)))))
     return result
 
 

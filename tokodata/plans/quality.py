@@ -74,53 +74,33 @@ def check_field_rules(wh: Warehouse) -> DataFrame:
 
 
 def check_integrity(wh: Warehouse) -> DataFrame:
-    """Duplicate keys, null keys and orphan references, one row per (table, column, problem, value)."""
-    parts = []
+    """Duplicate keys, null keys and orphan references, one row per (table, column, problem, value).
+
+    Each table is read once for its keys and once for all its references, whose
+    values are counted before they meet the keys of the tables they name.
+    """
+    keys, references = [], []
     for spec in WAREHOUSE_TABLES:
-        df = wh.table(spec.name)
+        df, name = wh.table(spec.name), F.lit(spec.name).alias("table_name")
         if spec.key is not None:
-            k = F.col(spec.key)
-            parts.append(
-                df.where(k.isNotNull())
-                .groupBy(k.alias("value"))
-                .agg(F.count("*").alias("rows"))
-                .where(F.col("rows") > 1)
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(spec.key).alias("column_name"),
-                    F.lit("duplicate_key").alias("problem"),
-                    "value",
-                    "rows",
-                )
-            )
-            parts.append(
-                df.where(k.isNull())
-                .agg(F.count("*").alias("rows"))
-                .where(F.col("rows") > 0)
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(spec.key).alias("column_name"),
-                    F.lit("null_key").alias("problem"),
-                    F.lit(None).cast("string").alias("value"),
-                    "rows",
-                )
-            )
-        for column, target in spec.references:
-            target_spec = SPECS[target]
-            target_keys = wh.table(target).select(F.col(target_spec.key).alias("value"))
-            per_value = (
-                df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-            )
-            parts.append(
-                per_value.join(target_keys, "value", "left_anti").select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.lit("orphan").alias("problem"),
-                    "value",
-                    "rows",
-                )
-            )
-    return reduce(DataFrame.unionByName, parts)
+            keys.append(df.select(name, F.lit(spec.key).alias("column_name"), F.col(spec.key).alias("value")))
+        if spec.references:
+            named = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("target"), F.col(c).alias("value")) for c, t in spec.references]
+            references.append(df.select(name, F.explode(F.array(*named)).alias("r")).select("table_name", "r.*"))
+    counted = lambda parts, *columns: reduce(DataFrame.unionByName, parts).groupBy(*columns).agg(F.count("*").alias("rows"))
+    stored = counted(keys, "table_name", "column_name", "value")
+    problem = F.when(F.col("value").isNull(), F.lit("null_key")).when(F.col("rows") > 1, F.lit("duplicate_key"))
+    used = counted([r.where("value is not null") for r in references], "table_name", "column_name", "target", "value")
+    targets = {target for spec in WAREHOUSE_TABLES for _, target in spec.references}
+    known = [wh.table(t).select(F.lit(t).alias("target"), F.col(SPECS[t].key).alias("value")) for t in sorted(targets)]
+    orphans = used.join(reduce(DataFrame.unionByName, known), ["target", "value"], "left_anti")
+    columns = ("table_name", "column_name", "problem", "value", "rows")
+    return (
+        stored.withColumn("problem", problem)
+        .where("problem is not null")
+        .select(*columns)
+        .unionByName(orphans.withColumn("problem", F.lit("orphan")).select(*columns))
+    )
 
 
 def duplicate_sale_rows(wh: Warehouse) -> DataFrame:

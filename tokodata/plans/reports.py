@@ -37,22 +37,35 @@ from tokodata.sources.warehouse import Warehouse
 
 def orders(wh: Warehouse, year=None, quarter=None) -> DataFrame:
     """dim_order restricted to a year and/or quarter of order_date (null dates never match a filter)."""
+    return in_period(wh.dim_order.select("order_id", "order_date"), year, quarter)
+
+
+def in_period(dated: DataFrame, year=None, quarter=None) -> DataFrame:
     year, quarter = check_year(year), check_quarter(quarter)
-    o = wh.dim_order.select("order_id", "order_date")
     if year is not None:
-        o = o.where(in_year(F.col("order_date"), year))
+        dated = dated.where(in_year(F.col("order_date"), year))
     if quarter is not None:
-        o = o.where(in_quarter(F.col("order_date"), quarter))
-    return o
+        dated = dated.where(in_quarter(F.col("order_date"), quarter))
+    return dated
+
+
+def with_order_date(wh: Warehouse, fact: DataFrame, year=None, quarter=None) -> DataFrame:
+    """A fact's rows with their order's date; rows without an order drop out.
+
+    A fact that was stored with its order dates is not joined to the orders again.
+    """
+    if "order_date" not in fact.columns:
+        return fact.join(orders(wh, year, quarter), "order_id")
+    return in_period(fact, year, quarter)
 
 
 def sales_lines(wh: Warehouse, year=None, quarter=None) -> DataFrame:
     """Sale lines joined to their order; lines without an order drop out."""
-    return wh.fact_sales.join(orders(wh, year, quarter), "order_id")
+    return with_order_date(wh, wh.fact_sales, year, quarter)
 
 
 def shipments(wh: Warehouse, year=None) -> DataFrame:
-    return wh.fact_shipment.join(orders(wh, year), "order_id")
+    return with_order_date(wh, wh.fact_shipment, year)
 
 
 def product_categories(wh: Warehouse) -> DataFrame:
@@ -224,7 +237,7 @@ def employee_delivery_performance(wh: Warehouse, year=None, top_n_rows=10) -> Da
 
 def rating_distribution(wh: Warehouse, year=None) -> DataFrame:
     """Count and percent per non-null rating value, lowest first; out-of-range values kept."""
-    rated = wh.fact_rating.where(F.col("rating").isNotNull()).join(orders(wh, year), "order_id")
+    rated = with_order_date(wh, wh.fact_rating.where(F.col("rating").isNotNull()), year)
     counts = rated.groupBy("rating").agg(F.count("*").alias("rating_count"))
     return with_share(counts, "rating_count").orderBy("rating")
 
