@@ -52,6 +52,13 @@ def test_nearest_of_many_copies_are_those_of_the_smallest_ids(spark, monkeypatch
         assert got[q] == np.lexsort((np.arange(2000), -score))[:20].tolist()
 
 
+def test_repeated_vector_rows_count_once(spark, tmp_path):
+    rows = [(k % 30, [1.0, k % 30 / 10]) for k in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest_vectors(df, df.where("vec_id = 0"), str(tmp_path / "a")).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(k + 1, k + 1) for k in range(20)]
+
+
 def test_near_vectors(spark, vectors, tmp_path):
     label = {k: None if k % 50 == 7 else k % 2 for k in vectors}
     df = spark.createDataFrame([(k, v, label[k]) for k, v in vectors.items()], "vec_id long, embedding array<double>, label int")
