@@ -28,6 +28,8 @@ def beam_search(
     ids[:, : entry.shape[1]] = entry
     near = np.where(ids < n, np.einsum("qbd,qd->qb", vectors[np.minimum(ids, n - 1)], queries), -np.inf)
     followed = ids == n
+    seen = np.zeros((len(queries), n + 1), dtype=bool)
+    seen[rows, ids] = seen[:, n :] = True
     active = np.arange(len(queries))
     while len(active):
         own, score, done = ids[active], near[active], followed[active]
@@ -38,10 +40,14 @@ def beam_search(
         found = np.where((start < n)[:, :, None], edges[np.minimum(start, n - 1)], n).reshape(len(active), -1)
         found = np.sort(found, axis=1)
         found[:, 1:][found[:, 1:] == found[:, :-1]] = n
-        known = (np.sort(own, axis=1)[:, None, :] == found[:, :, None]).any(axis=2)
-        found[known] = n
-        value = np.einsum("qbd,qd->qb", vectors[np.minimum(found, n - 1)], queries[active])
-        value[found == n] = -np.inf
+        found[seen[active[:, None], found]] = n
+        seen[active[:, None], found] = True
+        query, slot = np.nonzero(found < n)
+        value = np.full(found.shape, -np.inf, dtype=near.dtype)
+        value[query, slot] = np.einsum("nd,nd->n", vectors[found[query, slot]], queries[active[query]])
+        most = max(1, int((found < n).sum(axis=1).max()))
+        first = np.argsort(found, axis=1, kind="stable")[:, :most]  # nodes seen before come last
+        found, value = np.take_along_axis(found, first, axis=1), np.take_along_axis(value, first, axis=1)
         own, score = np.concatenate([own, found], axis=1), np.concatenate([score, value], axis=1)
         done = np.concatenate([done, found == n], axis=1)
         best = np.argsort(-score, axis=1, kind="stable")[:, :beam]

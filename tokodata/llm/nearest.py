@@ -40,7 +40,7 @@ def _walk(lifted: np.ndarray, edges: np.ndarray, wanted: np.ndarray, beam: int)
     """The nodes found for each wanted vector, nearest first, padded with the number of nodes."""
     start = np.linspace(0, len(edges) - 1, min(len(edges), 16)).astype(np.int64)
     asked = np.column_stack([unit(wanted), np.zeros(len(wanted))]).astype(np.float32)
-    return beam_search(lifted, edges, asked, start, min(beam, len(edges)))[0]
+    return beam_search(lifted, edges, asked, start, min(beam, len(edges)), width=4)[0]
 
 
 def _audited_beam(vectors: np.ndarray, lifted: np.ndarray, edges: np.ndarray, count: int) -> int:
