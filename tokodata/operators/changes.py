@@ -73,13 +73,14 @@ OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{[ \t\r\n]*[\"}].*\}[ \t\r\n]*\z|^[ \t\r\n]*\{[
 PLAIN_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
-def parse_changes(change_log: DataFrame) -> DataFrame:
+def parse_changes(change_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per change with its op, key, body validity, the known fields sent and their values.
 
     Columns: seq, entity, op (trimmed, lower case), key (the body's key field
     for inserts, the key column otherwise), key_column (as stored), valid (body
     is a JSON object; null for a null body), present (the entity's fields sent,
-    in column order, JSON null included), v (every field's JSON text).
+    in column order, JSON null included), v (every field's JSON text), and the
+    log's columns named in `keep`, which need names of their own.
     """
     body = F.col("body")
     keys = F.json_object_keys(body)
@@ -105,6 +106,7 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
         keys.alias("_keys"),
         F.from_json(body, BODY_SCHEMA).alias("v"),
         F.from_json(body, NUMERIC_SCHEMA).alias("n"),
+        *keep,
     )
     insert_key = F.when(F.col("valid"), _by_entity(body_key))
     return parsed.select(
@@ -117,6 +119,7 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
         F.coalesce(_by_entity(present_for), F.array().cast("array<string>")).alias("present"),
         "v",
         "n",
+        *keep,
     )
 
 

@@ -52,3 +52,31 @@ def with_share(df: DataFrame, count_col: str, groups: list[str] | None = None, p
     w = Window.partitionBy(*(groups or []))
     total = F.sum(count_col).over(w)
     return df.withColumn(pct_col, percent_half_up(F.col(count_col), total))
+
+
+def score_starts(df: DataFrame, column: str, parts: int = 5, ranges: int = 256) -> DataFrame:
+    """One row with an array: the scores that `column` gives its rows and the least value of each.
+
+    A value's score is 1 + the whole part of parts * (rows with a lower value) /
+    (all rows), so equal values score alike. Rows are counted per distinct value;
+    the values are then ranked in ranges of about equally many rows, whose totals
+    are carried forward, so no task ranks them all.
+    """
+    cuts = df.agg(F.percentile_approx(column, [k / ranges for k in range(1, ranges)], 10_000).alias("cuts"))  # one row
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")).join(F.broadcast(cuts))
+    counts = counts.select("value", "n", F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("range"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    totals = counts.groupBy("range").agg(F.sum("n").alias("n"))
+    totals = totals.select("range", F.sum("n").over(earlier).alias("before"), F.sum("n").over(Window.partitionBy()).alias("all_rows"))
+    within = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("lower", F.sum("n").over(within)).join(F.broadcast(totals), "range")
+    lower = F.coalesce("lower", F.lit(0)) + F.coalesce("before", F.lit(0))
+    score = (F.lit(1) + F.call_function("div", lower * parts, F.col("all_rows"))).cast("int")
+    least = ranked.groupBy(score.alias("score")).agg(F.min("value").alias("value"))
+    return least.agg(F.collect_list(F.struct("score", "value")).alias(f"{column}_starts"))
+
+
+def score_of(column: str) -> Column:
+    """The score of `column` by its score_starts."""
+    reached = F.filter(f"{column}_starts", lambda start: start["value"] <= F.col(column))
+    return F.array_max(F.transform(reached, lambda start: start["score"]))

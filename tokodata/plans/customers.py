@@ -2,7 +2,8 @@
 
 Customers registered under several ids are found by chains of matching contact
 data and merged, so that a person's orders and spend add up. Retention follows
-each month's new customers through the months after it.
+each month's new customers through the months after it. Scores tell loyal, new
+and lapsing customers apart.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from tokodata.functions.dates import month_of
 from tokodata.functions.numbers import percent_half_up
 from tokodata.operators.components import connected_components
+from tokodata.operators.ranking import score_of, score_starts
 from tokodata.plans.quality import EMAIL_SHAPE, loose_name_key
-from tokodata.sources.files import new_run_dir, read_back, write_concurrently
+from tokodata.schema import MONEY_SUM
+from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import Warehouse
 
 
@@ -87,6 +90,32 @@ def customer_retention(wh: Warehouse) -> DataFrame:
     )
 
 
+SCORES = {"last_order": "recency", "orders": "frequency", "revenue": "monetary"}
+
+
+def score_customers(wh: Warehouse, target: str) -> DataFrame:
+    """Each buying customer's last order date, distinct orders and revenue, each scored from 1 to 5 (latest or highest).
+
+    Only lines with a customer and a dated order count; a customer whose totals
+    are all null has revenue 0. The customers' figures are written to target,
+    since each score needs a pass over all of them.
+    """
+    dated = wh.dim_order.where("order_date is not null").select("order_id", "order_date")
+    lines = wh.fact_sales.where("customer_id is not null").join(dated, "order_id")
+    # one row per customer and order before anything meets per customer
+    per_order = lines.groupBy("customer_id", "order_id").agg(F.max("order_date").alias("order_date"), F.sum("line_total").alias("total"))
+    bought = per_order.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"),
+        F.count("*").alias("orders"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
+    bought = read_back(wh.fact_sales.sparkSession, write_table(bought, target))
+    scored = bought
+    for column in SCORES:
+        scored = scored.join(F.broadcast(score_starts(bought, column)))  # one row
+    return scored.select(*bought.columns, *(score_of(column).alias(name) for column, name in SCORES.items()))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 CUSTOMER_RETENTION_SQL = """
@@ -106,6 +135,17 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(months_since AS INTEGER)
 FROM counted
 """
 
+SCORE_CUSTOMERS_SQL = """
+WITH bought AS (
+  SELECT customer_id, max(order_date) AS last_order, count(DISTINCT order_id) AS orders, coalesce(sum(line_total), 0) AS revenue
+  FROM fact_sales JOIN dim_order USING (order_id) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS monetary
+FROM bought
+"""
+
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
@@ -116,3 +156,7 @@ def run_merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
 
 def run_customer_retention(spark: SparkSession, path: str) -> DataFrame:
     return customer_retention(Warehouse.load(spark, path))
+
+
+def run_score_customers(spark: SparkSession, path: str) -> DataFrame:
+    return score_customers(Warehouse.load(spark, path), f"{new_run_dir(spark, 'scores')}/customers")

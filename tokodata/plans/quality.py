@@ -126,10 +126,15 @@ def nfc(text: Column) -> Column:
     return F.when(text.isNotNull(), composed)
 
 
+def tidied(text: Column) -> Column:
+    """The text in NFC, without surrounding white space and with single spaces for inner white space."""
+    trimmed = F.regexp_replace(nfc(text), r"(?U)^\s+|\s+\z", "")
+    return F.regexp_replace(trimmed, r"(?U)\s+", " ")
+
+
 def loose_name_key(name: Column) -> Column:
     """Name brought to NFC, trimmed, inner white-space runs collapsed to one space, lower-cased."""
-    trimmed = F.regexp_replace(nfc(name), r"(?U)^\s+|\s+\z", "")
-    return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
+    return F.lower(tidied(name))
 
 
 def namesake_customers(wh: Warehouse) -> DataFrame:
