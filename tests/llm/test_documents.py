@@ -197,6 +197,23 @@ def test_marginals_equal_enumeration():
     assert got == pytest.approx(weight[:, 1] / weight.sum(axis=1))
 
 
+def test_marginals_of_long_texts_equal_plain_passes():
+    pick, (enter, leave, stay) = np.random.default_rng(4), (0.7, 1.3, 20.0)
+    counts = [3, 0, 512, 513, 1, 2100, 1024]
+    odds = np.exp(pick.uniform(-8, 5, sum(counts)))
+    first = np.cumsum([0, *counts])
+    expected = []
+    for a, b in zip(first, first[1:]):
+        own = odds[a:b]
+        before, after = [enter] if b > a else [], [1.0] if b > a else []
+        for o in own[:-1]:
+            before.append((enter + before[-1] * o * stay) / (1 + before[-1] * o * leave))
+        for o in own[:0:-1]:
+            after.append((leave + after[-1] * o * stay) / (1 + after[-1] * o * enter))
+        expected += [x * o * y / (1 + x * o * y) for x, o, y in zip(before, own, after[::-1])]
+    assert np.allclose(toxicity.marginals(odds, first, np.array([enter, leave, stay])), expected, rtol=1e-9)
+
+
 def test_toxicity_on_held_out_documents(spark, sf001, docs, empty):
     sf01 = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")

@@ -28,6 +28,7 @@ from tokodata.llm.text import LOWER, NOT_LETTERS, characters_before, gram_hashes
 SAMPLE_DOCS = 4000  # most documents that the field is fitted on
 FEATURE_BITS = 18
 TRAINING_BLOCK = 256  # words; longer training texts are fitted in blocks of this length
+BLOCK = 512  # words of a text that are worked out one after another
 PREFIXES = (4, 5, 6)
 SCORED = StructType(
     [
@@ -52,33 +53,56 @@ def _features(words) -> np.ndarray:
     return np.stack([(h >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for h in hashes])
 
 
+def _reaching(odds: np.ndarray, first: np.ndarray, start: float, gain: float, loss: float, stay: float) -> np.ndarray:
+    """The ratio of toxic to clean that the words before each word hand on to it, for all documents side by side.
+
+    A word with the ratio r and its own odds o hands on (gain + r o stay) / (1 + r o loss).
+    Such steps multiply like 2 x 2 matrices, so long documents are cut into
+    blocks: their products are worked out side by side, carried from block to
+    block, and then every block is walked through from its own start.
+    """
+    counts = np.diff(first)
+    blocks = -(-counts // BLOCK)
+    begin = np.repeat(first[:-1], blocks) + BLOCK * (np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+    length = np.minimum(BLOCK, np.repeat(first[1:], blocks) - begin)
+    ratio = np.full(len(begin), float(start))
+
+    whole = np.flatnonzero(begin + length < np.repeat(first[1:], blocks))  # blocks with another one behind
+    a, b, c, d = np.ones(len(whole)), np.zeros(len(whole)), np.zeros(len(whole)), np.ones(len(whole))
+    for t in range(BLOCK if len(whole) else 0):
+        o = odds[begin[whole] + t]
+        a, b, c, d = o * stay * a + gain * c, o * stay * b + gain * d, o * loss * a + c, o * loss * b + d
+        size = a + b + c + d
+        a, b, c, d = a / size, b / size, c / size, d / size
+    place = (begin[whole] - np.repeat(first[:-1], blocks)[whole]) // BLOCK
+    by_place = np.argsort(place, kind="stable")
+    for now in np.split(by_place, np.cumsum(np.bincount(place))[:-1]) if len(whole) else ():
+        r = ratio[whole[now]]
+        ratio[whole[now] + 1] = (a[now] * r + b[now]) / (c[now] * r + d[now])
+
+    order = np.argsort(-length, kind="stable")
+    begin, length, ratio = begin[order], length[order], ratio[order]
+    longest = int(length[0]) if len(length) else 0
+    alive = len(length) - np.searchsorted(length[::-1], np.arange(longest), side="right")
+    reaching = np.empty(len(odds))
+    for t in range(longest):
+        at, r = begin[: alive[t]] + t, ratio[: alive[t]]
+        reaching[at] = r
+        here = r * odds[at]
+        ratio[: alive[t]] = (gain + here * stay) / (1 + here * loss)
+    return reaching
+
+
 def marginals(odds: np.ndarray, first: np.ndarray, chain: np.ndarray) -> np.ndarray:
     """Each word's probability of being toxic, by the forward and backward passes.
 
     odds: the factor by which a word's own evidence favours toxic; first: each
-    document's first word, and the total. With two states, a pass only has to
-    carry the ratio of toxic to clean, for all documents side by side.
+    document's first word, and the total.
     """
     enter, leave, stay = chain
-    counts = np.diff(first)
-    order = np.argsort(-counts, kind="stable")
-    begin, counts = first[:-1][order], counts[order]
-    longest = int(counts[0]) if len(counts) else 0
-    alive = len(counts) - np.searchsorted(counts[::-1], np.arange(longest), side="right")
-    before, after = np.empty(len(odds)), np.ones(len(odds))
-    ratio = np.full(len(begin), enter)
-    for t in range(longest):
-        at = begin[: alive[t]] + t
-        here = ratio[: alive[t]] * odds[at]
-        before[at] = here
-        ratio[: alive[t]] = (enter + here * stay) / (1 + here * leave)
-    ratio = np.ones(len(begin))
-    for t in range(longest - 1, 0, -1):
-        at = begin[: alive[t]] + t
-        here = ratio[: alive[t]] * odds[at]
-        ratio[: alive[t]] = (leave + here * stay) / (1 + here * enter)
-        after[at - 1] = ratio[: alive[t]]
-    both = before * after
+    forward = _reaching(odds, first, enter, enter, leave, stay)
+    backward = _reaching(odds[::-1], first[-1] - first[::-1], 1.0, leave, enter, stay)[::-1]
+    both = forward * odds * backward
     return both / (1 + both)
 
 
