@@ -57,9 +57,10 @@ def words_of(text):
     return WORD.findall(text or "")
 
 
-def test_repeated_passages(spark, texts, docs, empty, tmp_path):
+@pytest.mark.parametrize("hot_anchor", [passages.HOT_ANCHOR, 3])
+def test_repeated_passages(spark, texts, docs, empty, tmp_path, hot_anchor):
     seen = Counter(tuple(w[i : i + 35]) for w in map(words_of, texts.values()) for i in range(len(w) - 34))
-    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs, str(tmp_path / "a")).collect()}
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs, str(tmp_path / "a"), hot_anchor).collect()}
     assert rows.keys() == texts.keys()
     for k, text in texts.items():
         words = words_of(text)
@@ -70,6 +71,20 @@ def test_repeated_passages(spark, texts, docs, empty, tmp_path):
     assert passages.remove_repeated_passages(empty, str(tmp_path / "b")).count() == 0
 
 
+def test_a_short_passage_in_most_texts_is_spread_over_many_keys():
+    pick = np.random.default_rng(5)
+    shared, keys, runs = pick.integers(0, 2**63, 25).astype(np.uint64), Counter(), defaultdict(set)
+    for _ in range(500):
+        words = np.concatenate([pick.integers(0, 2**63, 20).astype(np.uint64), shared, pick.integers(0, 2**63, 20).astype(np.uint64)])
+        parts = passages.split_fragment(words)
+        assert [first for first, _, _ in parts] == list(np.cumsum([0, *(n for _, n, _ in parts)])[:-1]) and sum(n for _, n, _ in parts) == 31
+        keys.update(key for _, _, key in parts)
+        for first, n, key in parts:  # a window by itself has the same key
+            runs[key].update(passages.split_fragment(words[k : k + 35])[0][2] for k in range(first, first + n))
+    assert all(same == {key} for key, same in runs.items())
+    assert max(keys.values()) < 250 and len(keys) > 2000
+
+
 def test_texts_keep_their_layout_around_removed_passages(spark, tmp_path):
     passage = "\n".join(f"p{k}" for k in range(40))
     texts = ["  A title\n\n\tindented  line\r\n", f"one\n\n{passage}\n\n two\tthree\n", f"{passage} four\n  five"]

@@ -9,6 +9,12 @@ of its anchor, where an FM-index over the shard's fragments is searched
 backwards from the ends of their windows: the matching statistics tell which
 windows occur again. The findings return to every document that holds the
 fragment.
+
+A short passage in very many texts gives its anchor to one fragment of each
+text. The windows of such an anchor are dealt to shards by a second key, taken
+from each window's outermost marked runs, of which at least one mostly lies
+outside the passage. Equal windows still meet, and equal pieces are counted
+before they do.
 """
 
 from __future__ import annotations
@@ -31,6 +37,7 @@ WINDOW = 35  # words
 ANCHOR = 5  # words
 MOST_WINDOWS = 63  # in a fragment; their findings are the bits of one number
 SHARD_FRAGMENTS = 40_000
+HOT_ANCHOR = 1_000  # fragments; the windows of an anchor with more are dealt by a second key
 WORD = re.compile(rb"[^\x20\t-\r]+")
 FRAGMENTS = "doc_id long, anchor long, content long, start int, windows int, loops boolean"
 
@@ -95,8 +102,39 @@ def _fragments_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, FRAGMENTS)
 
 
+def split_fragment(words: np.ndarray) -> list[tuple[int, int, int]]:
+    """Cut a fragment's windows into runs with one second key: first window, number of windows, and the key.
+
+    The key joins the first and the last five-word run of a window among those
+    that one hash in four marks, so equal windows have equal keys.
+    """
+    grams, windows = gram_hashes(words, ANCHOR), len(words) - WINDOW + 1
+    place, marked = np.arange(len(grams)), grams >> np.uint64(20) & np.uint64(3) == 0
+    after = np.minimum.accumulate(np.where(marked, place, len(grams))[::-1])[::-1][:windows]
+    before = np.maximum.accumulate(np.where(marked, place, -1))[WINDOW - ANCHOR :]
+    some = after <= before
+    key = np.zeros(windows, dtype=np.uint64)
+    key[some] = grams[after[some]] * np.uint64(3) + grams[before[some]]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return list(zip(first.tolist(), np.diff(first, append=windows).tolist(), key[first].view(np.int64).tolist(), strict=True))
+
+
 def _with_words(samples: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the words (as hashes) of the sampled fragments from their documents."""
+    """Fetch the words (as hashes) of the sampled fragments from their documents, in pieces where the anchor is hot.
+
+    A piece has its shard's key, its own content hash, and its first window in the fragment.
+    """
+
+    def pieces(asked: dict, words: np.ndarray) -> Iterator[tuple]:
+        whole = (asked["anchor"], asked["content"], asked["copies"], asked["hot"])
+        if not asked["hot"]:
+            yield *whole, asked["anchor"], asked["content"], 0, words.tobytes()
+            return
+        hashes = RangeHashes(words)
+        for first, count, key in split_fragment(words):
+            end = first + count + WINDOW - 1
+            content = hashes.between(np.array([first]), np.array([end])).view(np.int64)[0]
+            yield *whole, key, int(content), first, words[first:end].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,17 +142,19 @@ def _with_words(samples: DataFrame, docs: DataFrame) -> DataFrame:
             for row, _, data, offsets in text_slices(batch.column(0)):
                 words = split_words(data, offsets)
                 rows = [
-                    (x["anchor"], x["content"], x["copies"], words.hashes[a : a + x["windows"] + WINDOW - 1].tobytes())
+                    piece
                     for k, first in enumerate(words.first[:-1].tolist())
                     for x in asked[row + k]
-                    for a in (first + x["start"],)
+                    for piece in pieces(x, words.hashes[first + x["start"] : first + x["start"] + x["windows"] + WINDOW - 1])
                 ]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "words"])
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "hot", "key", "piece", "first", "words"])
 
-    asked = samples.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("asked"))
-    return docs.join(asked, "doc_id").select("text", "asked").mapInArrow(run, "anchor long, content long, copies long, words binary")
+    wanted = F.struct("anchor", "content", "copies", "hot", "start", "windows")
+    asked = samples.groupBy("doc_id").agg(F.collect_list(wanted).alias("asked"))
+    schema = "anchor long, content long, copies long, hot boolean, key long, piece long, first int, words binary"
+    return docs.join(asked, "doc_id").select("text", "asked").mapInArrow(run, schema)
 
 
 def repeated_windows(fragments: list[np.ndarray], copies: np.ndarray) -> np.ndarray:
@@ -158,7 +198,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = pa.Table.from_batches(table)
         words = [np.frombuffer(x, dtype=np.uint64) for x in rows["words"].to_pylist()]
         found = repeated_windows(words, rows["copies"].to_numpy())
-        yield from rows.select(["anchor", "content"]).append_column("found", pa.array(found)).to_batches()
+        yield from rows.select(["key", "piece"]).append_column("found", pa.array(found)).to_batches()
 
 
 def _cut_words(text: bytes, gone: np.ndarray) -> bytes:
@@ -201,14 +241,14 @@ def _remove_marked(docs: DataFrame) -> DataFrame:
     return docs.select(*(f"`{f.name}`" for f in others), "text", "marks").mapInArrow(run, StructType([*others, *new]))
 
 
-def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, run_dir: str, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Take out every word covered by a window whose words also start elsewhere in any text, and add n_words and n_removed.
 
     docs: doc_id, text and any other columns, which stay. What is left of a text
     keeps its white space, line breaks included. All copies of a passage go;
     windows are judged on the texts as given. A null text gives an empty one.
     Intermediate tables are written under run_dir, a folder that all executors
-    share.
+    share. Anchors with more than hot_anchor fragments are spread over shards.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
@@ -221,12 +261,17 @@ def remove_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     fragments = spark.read.parquet(write_table(_fragments_of(texts), f"{run_dir}/fragments"))
     place = F.struct("doc_id", "start", "windows")
     distinct = fragments.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-    shared = fragments.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops").select("anchor")
-    samples = distinct.join(shared, "anchor").select("anchor", "content", "copies", "place.*")
-    samples = spark.read.parquet(write_table(samples, f"{run_dir}/samples"))
-    shards = max(1, -(-samples.count() // SHARD_FRAGMENTS))
-    found = _with_words(samples, texts).repartition(shards, "anchor").mapInArrow(_search_shard, "anchor long, content long, found long")
+    shared = fragments.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
+    samples = distinct.join(shared.select("anchor", (F.col("n") > hot_anchor).alias("hot")), "anchor")
+    pieces = _with_words(samples.select("anchor", "content", "copies", "hot", "place.*"), texts)
+    pieces = spark.read.parquet(write_table(pieces, f"{run_dir}/pieces"))
+    shards = max(1, -(-pieces.count() // SHARD_FRAGMENTS))
+    dealt = pieces.where("hot").groupBy("key", "piece").agg(F.sum("copies").alias("copies"), F.first("words").alias("words"))
+    dealt = pieces.where("not hot").select("key", "piece", "copies", "words").unionByName(dealt)
+    found = dealt.repartition(shards, "key").mapInArrow(_search_shard, "key long, piece long, found long")
     found = spark.read.parquet(write_table(found.where("found != 0"), f"{run_dir}/found"))
+    places = pieces.select("anchor", "content", "key", "piece", "first")
+    found = places.join(found, ["key", "piece"]).groupBy("anchor", "content").agg(F.bit_or(F.expr("shiftleft(found, first)")).alias("found"))
     marks = fragments.join(found, ["anchor", "content"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "found")).alias("marks"))
     marked = docs.join(marks.withColumnRenamed("doc_id", "row"), "row", "left").drop("row")
     return _remove_marked(marked).select(*plain, "n_words", "n_removed").toDF(*columns, "n_words", "n_removed")
