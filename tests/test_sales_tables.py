@@ -7,7 +7,7 @@ import pytest
 
 from tests.fixtures import small_warehouse
 from tests.oracle import assert_matches_sql
-from tokodata.plans import cleaning, forecast, mart, reports, restatement
+from tokodata.plans import cleaning, forecast, mart, quality, reports, restatement
 from tokodata.schema import FACT_SALES
 from tokodata.sources.files import read_back
 from tokodata.sources.warehouse import Warehouse, read_change_log, read_sales_feed
@@ -51,6 +51,15 @@ def test_all_reasons_are_named(spark):
     assert got == [("S1", "Completed", ["sale_date"]), ("S2", "Selesai", every), ("S3", "Pending", ["sale_date"]), conflict, conflict]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark, sf001):
+    plan = plan_of(quality.duplicate_sale_rows(Warehouse.load(spark, sf001)))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(sale_id")
+
+
 def test_wide_tables_match_sql(spark, folder):
     wh = Warehouse.load(spark, folder)
     assert_matches_sql(mart.sales_mart(wh), mart.SALES_MART_SQL, folder)

@@ -104,9 +104,13 @@ def check_integrity(wh: Warehouse) -> DataFrame:
 
 
 def duplicate_sale_rows(wh: Warehouse) -> DataFrame:
-    """Sales rows stored two or more times with identical content, with their number of copies."""
+    """Sales rows stored two or more times with identical content, with their number of copies.
+
+    Nearly all rows are distinct, so they are dealt out by sale id before they are
+    grouped: grouping them where they are read would hold a whole file split in memory.
+    """
     cols = FACT_SALES.column_names
-    return wh.fact_sales.groupBy(*cols).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)
+    return wh.fact_sales.repartition("sale_id").groupBy(*cols).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)
 
 
 def conflicting_sale_versions(wh: Warehouse) -> DataFrame:
