@@ -7,9 +7,12 @@ a reason, and the line is kept apart for someone to look at.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokodata.operators.key_filter import split_by_keys
 from tokodata.schema import FACT_SALES, SALE_STATUSES
 from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import Warehouse
@@ -31,11 +34,23 @@ def check_sales(wh: Warehouse) -> DataFrame:
 
     A reference is wrong when it is null or its row is missing, a quantity below
     1, an amount when it is null or negative. Rows of one sale id that differ
-    conflict, all of them.
+    conflict, all of them. Only sales that are stored several times or may refer
+    to a missing row meet other rows; the rest are checked where they are read.
     """
-    columns = FACT_SALES.column_names
-    rows = wh.fact_sales.withColumn("sale_status", standard_status(F.col("sale_status"))).select(*columns).distinct()
-    rows = rows.withColumn("_versions", F.count("*").over(Window.partitionBy("sale_id")))
+    columns, sales = FACT_SALES.column_names, wh.fact_sales
+    unknown = {
+        column: sales.select(column).distinct().join(wh.table(table).select(column), column, "left_anti")
+        for column, table in FACT_SALES.references
+    }
+    doubts = [sales.groupBy("sale_id").count().where("count > 1").select("sale_id")]
+    doubts += [split_by_keys(sales.select("sale_id", c), c, ids)[0].select("sale_id") for c, ids in unknown.items()]
+    spelled = sales.withColumn("sale_status", standard_status(F.col("sale_status"))).select(*columns)
+    doubtful, single = split_by_keys(spelled, "sale_id", reduce(DataFrame.unionByName, doubts))
+    doubtful = doubtful.repartition("sale_id").distinct()
+    doubtful = doubtful.withColumn("_versions", F.count("*").over(Window.partitionBy("sale_id")))
+    for column, ids in unknown.items():
+        doubtful = doubtful.join(ids.withColumn(f"_{column}", F.lit(True)), column, "left")
+    rows = doubtful.unionByName(single, allowMissingColumns=True)
     wrong = {
         "quantity": F.coalesce(F.col("quantity") < 1, F.lit(True)),
         "unit_price": F.coalesce(F.col("unit_price") < 0, F.lit(True)),
@@ -43,10 +58,7 @@ def check_sales(wh: Warehouse) -> DataFrame:
         "sale_date": F.col("sale_date").isNull(),
         "sale_status": ~F.coalesce(F.col("sale_status").isin(*SALE_STATUSES), F.lit(False)),
     }
-    for column, table in FACT_SALES.references:
-        known = wh.table(table).select(column).distinct().withColumn(f"_{column}", F.lit(True))
-        rows = rows.join(known, column, "left")
-        wrong[column] = F.col(f"_{column}").isNull()
+    wrong |= {c: F.col(c).isNull() | F.col(f"_{c}").isNotNull() for c in unknown}
     reasons = [F.when(F.col("_versions") > 1, F.lit(CONFLICT)), *(F.when(wrong[c], F.lit(c)) for c in columns if c in wrong)]
     return rows.select(*columns, F.array_compact(F.array(*reasons)).alias("reasons"))
 
