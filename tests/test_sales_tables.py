@@ -60,6 +60,11 @@ def test_rows_are_dealt_out_before_copies_are_counted(spark, sf001):
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(sale_id")
 
 
+def test_wide_product_names_are_joined_last(spark, sf001):
+    joins = [line for line in plan_of(mart.sales_mart(Warehouse.load(spark, sf001))).splitlines() if "Join" in line]
+    assert "[product_id" in joins[0]
+
+
 def test_wide_tables_match_sql(spark, folder):
     wh = Warehouse.load(spark, folder)
     assert_matches_sql(mart.sales_mart(wh), mart.SALES_MART_SQL, folder)

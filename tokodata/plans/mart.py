@@ -23,7 +23,8 @@ def sales_mart(wh: Warehouse) -> DataFrame:
 
     No line is lost: where an id is unknown, its flag (order_known and so on) is
     false and its columns are null. A category is given only if the whole way to
-    it exists. The product hierarchy is put together before it meets the sales.
+    it exists. The product hierarchy is put together before it meets the sales,
+    and does so last, since its names are what makes the rows wide.
     """
     known = lambda name: F.lit(True).alias(name)
     categories = wh.dim_subcategory.join(wh.dim_category, "category_id").select("subcategory_id", "category_id", "category_name")
@@ -32,8 +33,8 @@ def sales_mart(wh: Warehouse) -> DataFrame:
     )
     wide = (
         wh.fact_sales.join(wh.dim_order.select("order_id", known("order_known"), "order_date"), "order_id", "left")
-        .join(products, "product_id", "left")
         .join(wh.dim_customer.select("customer_id", known("customer_known"), "customer_name"), "customer_id", "left")
+        .join(products, "product_id", "left")
     )
     return wide.select(*(F.coalesce(c, F.lit(False)).alias(c) if c.endswith("_known") else c for c in MART_COLUMNS))
 
