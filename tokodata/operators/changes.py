@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tokodata.operators.key_filter import split_by_keys
 from tokodata.schema import ENTITY_TABLES, FACT_SALES, TableSpec
 
 INSERTED, APPLIED, INVALID, NOT_FOUND, CONFLICT, REJECTED = 201, 200, 400, 404, 409, 500
@@ -289,8 +290,8 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
     and whether that insert still stands, and for each column the last patch
     that sent it. A patch applies when it comes after the row's origin; the
     last patch of a column overall is after the origin exactly when any is.
-    The stored table then meets the summary in a single join: broadcast when
-    the summary is small, one shuffle otherwise.
+    Only stored rows whose key may have been changed meet the summary; the
+    others are taken over without a shuffle.
     """
     op, status, seq = F.col("op"), F.col("status"), F.col("seq")
     accepted = classified.where(status.isin(INSERTED, APPLIED) & (F.col("entity") == F.lit(spec.entity)))
@@ -322,8 +323,9 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
     inserted = summary.where(F.col("_alive") & F.col("_origin").isNotNull()).select(
         *[F.col(f"_origin.{c}").alias(c) for c in spec.column_names], *patch_cols
     )
+    changed, unchanged = split_by_keys(table.select(*spec.column_names), spec.key, accepted.select(F.col("key").alias(spec.key)))
     stored = (
-        table.select(*spec.column_names)
+        changed
         .join(summary.select(spec.key, "_deleted", *patch_cols), spec.key, "left")
         .where(~F.coalesce(F.col("_deleted"), F.lit(False)))
         .drop("_deleted")
@@ -335,4 +337,5 @@ def new_table(classified: DataFrame, table: DataFrame, spec: TableSpec) -> DataF
         applies = last_patch.isNotNull() & (origin.isNull() | (last_patch > origin))
         return F.when(applies, F.col(f"_p_{c}.value")).otherwise(F.col(c)).cast(t).alias(c)
 
-    return rows.select(*[F.col(c) if c == spec.key else patched(c, t) for c, t in spec.columns])
+    rows = rows.select(*[F.col(c) if c == spec.key else patched(c, t) for c, t in spec.columns])
+    return rows.unionByName(unchanged.select(*[F.col(c) if c == spec.key else F.col(c).cast(t).alias(c) for c, t in spec.columns]))
