@@ -87,6 +87,12 @@ def test_the_sales_reports_follow_from_the_wide_table(spark, sf001):
             assert report(alone, year).collect() == report(wh, year).collect(), (report.__name__, year)
 
 
+def test_both_states_are_dealt_out_once(spark, sf001):
+    wh = Warehouse.load(spark, sf001)
+    plan = plan_of(restatement.restate_revenue(wh.fact_sales, wh.fact_sales, wh.dim_order))
+    assert plan.count("Exchange hashpartitioning(sale_id") == 1
+
+
 def test_restated_revenue_adds_up(spark, folder, tmp_path):
     wh = Warehouse.load(spark, folder)
     after = restatement.sales_after_pending(

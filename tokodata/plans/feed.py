@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tokodata.functions.parsing import int_prefix, mixed_date, money_prefix
 from tokodata.operators.changes import CONFLICT, INSERTED, INVALID
+from tokodata.operators.key_filter import split_by_keys
 from tokodata.schema import FACT_SALES, SALE_STATUSES
 from tokodata.sources.files import new_run_dir, read_back, write_concurrently, write_table
 from tokodata.sources.warehouse import read_sales_feed, read_table
@@ -68,8 +69,9 @@ def feed_outcomes(checked: DataFrame, fact_sales: DataFrame) -> DataFrame:
     """
     good = checked.where(F.size("failed") == 0)
     candidate_ids = good.select("sale_id").distinct()
+    sold, _ = split_by_keys(fact_sales.select("sale_id"), "sale_id", good.select("sale_id"))
     stored = (
-        fact_sales.select("sale_id").join(candidate_ids, "sale_id", "left_semi").distinct().withColumn("_stored", F.lit(True))
+        sold.join(candidate_ids, "sale_id", "left_semi").distinct().withColumn("_stored", F.lit(True))
     )
     first = good.groupBy("sale_id").agg(F.min("feed_id").alias("_first"))
     decided = (
@@ -115,15 +117,15 @@ def ingest(spark: SparkSession, feed: DataFrame, fact_sales: DataFrame, target:
     checked_path = write_table(failed_fields(normalize_sales_feed(feed)), f"{target}/checked")
     checked = read_back(spark, checked_path)
     quarantined = feed.join(checked.where(F.size("failed") > 0).select("feed_id", "failed"), "feed_id")
-    outcomes = feed_outcomes(checked, fact_sales)
-    new_sales = fact_sales.select(*FACT_SALES.column_names).unionByName(accepted_lines(outcomes))
-    return write_concurrently(
+    written = write_concurrently(
         {
             "quarantine": (quarantined, f"{target}/quarantine"),
-            "outcomes": (outcomes, f"{target}/feed_outcomes"),
-            "fact_sales": (new_sales, f"{target}/fact_sales"),
+            "outcomes": (feed_outcomes(checked, fact_sales), f"{target}/feed_outcomes"),
         }
     )
+    accepted = accepted_lines(read_back(spark, written["outcomes"]))
+    new_sales = fact_sales.select(*FACT_SALES.column_names).unionByName(accepted)
+    return written | {"fact_sales": write_table(new_sales, f"{target}/fact_sales")}
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL, for tests

@@ -24,7 +24,8 @@ def restate_revenue(before: DataFrame, after: DataFrame, orders: DataFrame) -> D
     """
     states = [df.select("sale_id", "order_id", "line_total", F.lit(k).alias("state")) for k, df in enumerate((before, after))]
     of_state = lambda k, value: F.sum(F.when(F.col("state") == k, value))
-    lines = states[0].unionByName(states[1]).groupBy("sale_id", "order_id")
+    lines = states[0].unionByName(states[1]).repartition("sale_id")  # serves the grouping and the window
+    lines = lines.groupBy("sale_id", "order_id")
     lines = lines.agg(*(of_state(k, v).alias(f"{c}_{k}") for k in (0, 1) for c, v in (("total", F.col("line_total")), ("rows", F.lit(1)))))
     sale = Window.partitionBy("sale_id")
     had, has = (F.max(f"rows_{k}").over(sale).isNotNull() for k in (0, 1))
