@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokodata.functions.dates import check_year
+from tokodata.operators.key_filter import split_by_keys
 from tokodata.plans import feed, maintenance, quality, reports
 from tokodata.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, WAREHOUSE_TABLES
 from tokodata.sources.files import export_json, new_run_dir, read_back, write_concurrently
@@ -39,9 +40,13 @@ def year_slice(spark: SparkSession, wh: Warehouse, year: int | None, target: str
 
     Facts are not stored by order date, so every panel would otherwise scan
     each fact in full and join it to the orders; this way both happen once.
+    Rows of other years' orders are mostly dropped before the join.
     """
+    facts = {name: wh.table(name) for name in FACTS}
+    if year is not None:
+        facts = {name: split_by_keys(df, "order_id", reports.orders(wh, year))[0] for name, df in facts.items()}
     written = write_concurrently(
-        {name: (reports.with_order_date(wh, wh.table(name), year), f"{target}/{name}") for name in FACTS}
+        {name: (reports.with_order_date(wh, df, year), f"{target}/{name}") for name, df in facts.items()}
     )
     return wh.replace(**{name: read_back(spark, loc) for name, loc in written.items()})
 
